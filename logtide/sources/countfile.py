@@ -7,10 +7,11 @@ is no funnel into one writer task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COUNT_SCHEMA = "ip STRING, count BIGINT"
 
 
 def write_counts(
@@ -24,20 +25,19 @@ def write_counts(
 def read_counts(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """ip, count rows of a count file; a line that does not fit fails the job.
 
-    Quoting is off so that addresses are read byte for byte, and an empty
-    address stays the empty string instead of turning into NULL.
+    Lines are split at their last separator, so the address is read byte for
+    byte, the empty address stays the empty string and no quoting applies.
+    A line without a separator or with a count that is not a whole number
+    raises an error in the task that reads it instead of being skipped.
     """
-    return (
-        spark.read.schema(COUNT_SCHEMA)
-        .option("sep", sep)
-        .option("mode", "FAILFAST")
-        .option("quote", "")
-        .option("escape", "")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("lineSep", "\n")
-        .option("enforceSchema", True)
-        .csv(path)
+    pattern = "^(.*)" + re.escape(sep) + "(-?[0-9]+)$"
+    text = F.col("value")
+    fits = text.rlike(pattern)
+    count = F.regexp_extract(text, pattern, 2).try_cast("bigint")
+    checked = F.when(fits & count.isNotNull(), count).otherwise(
+        F.raise_error(F.concat(F.lit("count file line does not fit (ip, count): "), text))
+    )
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.regexp_extract(text, pattern, 1).alias("ip"), checked.cast("bigint").alias("count")
     )
