@@ -515,3 +515,79 @@ def daily_client_counts_merge(
         .parquet(path)
     )
     return spark.read.parquet(path).select("log_date", "ip", "count", "bytes")
+
+
+def read_city_names(
+    spark: SparkSession, url: str, table: str = "city", num_partitions: int = 8,
+    properties: dict | None = None,
+) -> DataFrame:
+    """city_id, name, province of a relational city table, read in parallel ranges of city_id."""
+    rows = jdbc.read_jdbc(spark, url, table, "city_id", num_partitions, properties)
+    return rows.select(
+        F.col("city_id").cast("bigint").alias("city_id"), F.col("name"), F.col("province")
+    )
+
+
+# ---------------------------------------------------------------- dashboard refresh
+
+DAILY_PANELS = (
+    "pv_uv_by_day", "bytes_by_day", "pv_by_province_by_day", "top_resources_per_day",
+    "peak_minutes_per_day", "daily_client_counts",
+)
+
+
+def dashboard_refresh_for_date(
+    spark: SparkSession,
+    tables_dir: str,
+    log_date: str | None = None,
+    dashboard_root: str | None = None,
+) -> DataFrame:
+    """Recomputes every per-day dashboard table for one log date and overwrites only that date.
+
+    Each panel is a Parquet table partitioned by log_date; a dynamic
+    partition overwrite replaces the partition of ``log_date`` and keeps all
+    other dates. The requests of the date are checkpointed once and shared by
+    all panels. By default the latest logged date is refreshed. Returns one
+    row per panel: panel, log_date, rows written.
+    """
+    reqs_all = _requests(spark, tables_dir, "log_date", "ip", "local_ts", "resource", "bytes")
+    if log_date is None:
+        day = reqs_all.agg(F.max("log_date")).collect()[0][0]
+        if day is None:
+            raise ValueError("the log has no well-formed request")
+    else:
+        day = F.lit(log_date).cast("date")
+    reqs = reqs_all.where(F.col("log_date") == F.lit(day)).checkpoint(eager=True)
+    ranges = _ranges(spark, tables_dir)
+    per_client = reqs.groupBy("log_date", "ip").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    panels = {
+        "pv_uv_by_day": reports.pv_uv_by_day(reqs),
+        "bytes_by_day": reports.bytes_by_day(reqs),
+        "pv_by_province_by_day": geo.pv_and_clients(
+            geo.province_of_requests(per_client.select("log_date", "ip", "count"), ranges),
+            "log_date", "province",
+        ),
+        "top_resources_per_day": reports.top_resources_per_day(reqs),
+        "peak_minutes_per_day": reports.peak_minutes_per_day(reqs),
+        "daily_client_counts": per_client,
+    }
+    root = dashboard_root or run_folder(spark, "dashboard")
+    summary = []
+    for name in DAILY_PANELS:
+        path = f"{root}/{name}"
+        (
+            panels[name].write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("log_date")
+            .parquet(path)
+        )
+        written = spark.read.parquet(path).where(F.col("log_date") == F.lit(day))
+        summary.append(written.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"))
+                       .select(F.lit(name).alias("panel"), "log_date", "rows"))
+    out = summary[0]
+    for part in summary[1:]:
+        out = out.unionByName(part)
+    return out
