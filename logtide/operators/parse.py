@@ -2,9 +2,10 @@
 
 A line is one distinct (source, byte_offset): blocks that were read twice
 repeat whole rows, and those copies count once, while equal text at another
-offset is another request. Deduplication is a hash shuffle on that key; the
-helpers below parse and project first so that only the columns a job needs,
-and only the rows it keeps, cross the shuffle.
+offset is another request. Deduplication is a hash shuffle on that key with
+partial aggregation, so copies within a task collapse before the shuffle;
+the helpers below parse and project first so that only the columns a job
+needs cross it.
 """
 
 from __future__ import annotations
@@ -41,28 +42,31 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 def requests(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Well-formed requests, each distinct line once, projected on ``columns``.
 
-    ``columns`` may name parsed fields plus ``log_date``. Filtering happens
-    before the deduplicating shuffle, which is valid because copies of a
-    line are identical.
+    ``columns`` may name parsed fields plus ``log_date``. Only the key, the
+    flag and these columns cross the deduplicating shuffle. The flag is
+    tested after the shuffle on purpose: a filter on a parsed field would be
+    pushed below the projection and parse every line a second time.
     """
     wanted = list(dict.fromkeys(columns))
     parsed = with_parsed_fields(lines)
     if "log_date" in wanted:
         parsed = parsed.withColumn("log_date", logline.log_date(F.col("local_ts")))
-    kept = parsed.where(F.col("well_formed")).select(*LINE_KEY, *wanted)
-    return distinct_lines(kept)
+    projected = parsed.select(*LINE_KEY, "well_formed", *[c for c in wanted if c != "well_formed"])
+    kept = distinct_lines(projected).where(F.col("well_formed"))
+    return kept.select(*LINE_KEY, *wanted)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line that is not a well-formed request, with the reason."""
-    parsed = with_parsed_fields(lines).where(~F.col("well_formed"))
-    report = parsed.select(
+    parsed = with_parsed_fields(lines).select(
         *LINE_KEY,
         "line",
         "n_fields",
+        "well_formed",
         logline.malformed_reason(F.col("n_fields"), F.col("ts")).alias("reason"),
     )
-    return distinct_lines(report)
+    bad = distinct_lines(parsed).where(~F.col("well_formed"))
+    return bad.select(*LINE_KEY, "line", "n_fields", "reason")
 
 
 def client_lines(lines: DataFrame) -> DataFrame:
