@@ -21,8 +21,15 @@ LINE_KEY = ["source", "byte_offset"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source, byte_offset)."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per (source, byte_offset).
+
+    Rows equal in (source, byte_offset) are whole copies, and every other
+    column is the line or a function of it, so a plain DISTINCT gives one row
+    per key. It is planned as a hash aggregation on grouping keys alone,
+    which combines copies inside each task before the shuffle, where
+    deduplicating on the key with ``first`` values would need a sort.
+    """
+    return lines.distinct()
 
 
 def with_parsed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -43,17 +50,19 @@ def requests(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Well-formed requests, each distinct line once, projected on ``columns``.
 
     ``columns`` may name parsed fields plus ``log_date``. Only the key, the
-    flag and these columns cross the deduplicating shuffle. The flag is
-    tested after the shuffle on purpose: a filter on a parsed field would be
+    flag and these columns cross the deduplicating shuffle. The flag is an
+    aggregate of each line's copies and is tested after the shuffle on
+    purpose: a filter on a parsed field (or on a grouping key) would be
     pushed below the projection and parse every line a second time.
     """
     wanted = list(dict.fromkeys(columns))
     parsed = with_parsed_fields(lines)
     if "log_date" in wanted:
         parsed = parsed.withColumn("log_date", logline.log_date(F.col("local_ts")))
-    projected = parsed.select(*LINE_KEY, "well_formed", *[c for c in wanted if c != "well_formed"])
-    kept = distinct_lines(projected).where(F.col("well_formed"))
-    return kept.select(*LINE_KEY, *wanted)
+    cols = [c for c in wanted if c != "well_formed"]
+    projected = parsed.select(*LINE_KEY, "well_formed", *cols)
+    flagged = projected.groupBy(*LINE_KEY, *cols).agg(F.max("well_formed").alias("well_formed"))
+    return flagged.where(F.col("well_formed")).select(*LINE_KEY, *wanted)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -65,8 +74,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "well_formed",
         logline.malformed_reason(F.col("n_fields"), F.col("ts")).alias("reason"),
     )
-    bad = distinct_lines(parsed).where(~F.col("well_formed"))
-    return bad.select(*LINE_KEY, "line", "n_fields", "reason")
+    keys = [*LINE_KEY, "line", "n_fields", "reason"]
+    flagged = parsed.groupBy(*keys).agg(F.max("well_formed").alias("well_formed"))
+    return flagged.where(~F.col("well_formed")).select(*keys)
 
 
 def client_lines(lines: DataFrame) -> DataFrame:

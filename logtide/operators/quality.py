@@ -25,11 +25,9 @@ def log_quality_by_source(lines: DataFrame) -> DataFrame:
         (logline.trimmed(F.col("line")) == "").alias("blank"),
         F.when(F.col("well_formed"), F.col("ts")).alias("good_ts"),
     )
-    per_line = parsed.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("well_formed").alias("well_formed"),
-        F.first("blank").alias("blank"),
-        F.first("good_ts").alias("good_ts"),
+    # Copies of a line agree on every parsed value, so those are grouping keys.
+    per_line = parsed.groupBy(*LINE_KEY, "well_formed", "blank", "good_ts").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     return per_line.groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -345,13 +345,18 @@ def location_enrichment_load(
 
 
 def client_geo_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each client with both lookup services' answers side by side."""
+    """Each client with both lookup services' answers side by side.
+
+    The client counts are computed once and both latest-reply tables are
+    joined to them, so the log is deduplicated and shuffled a single time.
+    """
     isp = _isp_enrichment(spark, tables_dir)
-    loc = _location_enrichment(spark, tables_dir).select(
-        "ip", F.col("province").alias("loc_province"), F.col("city").alias("loc_city"), "lon", "lat"
-    )
-    return isp.join(loc, "ip").select(
-        "ip", "count", "province", "city", "isp", "loc_province", "loc_city", "lon", "lat"
+    latest_loc = replies.latest_location_reply(decode_location_replies(spark, tables_dir))
+    both = replies.location_enrichment(isp.withColumnsRenamed(
+        {"province": "isp_province", "city": "isp_city"}), latest_loc)
+    return both.select(
+        "ip", "count", F.col("isp_province").alias("province"), F.col("isp_city").alias("city"),
+        "isp", F.col("province").alias("loc_province"), F.col("city").alias("loc_city"), "lon", "lat",
     )
 
 
