@@ -24,6 +24,7 @@ def test_count_file_round_trip_keeps_bytes_and_order(spark, scratch_dir, odd_dir
 def test_count_file_with_a_bad_line_fails(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad")
     os.makedirs(path)
+    # A count file made up for the test, its second line broken on purpose.
     with open(os.path.join(path, "part-00000"), "w") as fh:
         fh.write("192.0.2.1\t3\nno separator here\n")
     try:
