@@ -28,6 +28,9 @@ ISP_REPLY_SCHEMA = (
 )
 ISP_FIELDS = ["country", "area", "province", "city", "county", "isp"]
 
+# Standard JSON only: no single-quoted strings, no NaN or Infinity literals.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # status is STRING so that both the number 0 and the text '0' succeed.
 LOCATION_REPLY_SCHEMA = (
     "status STRING, content STRUCT<address_detail: STRUCT<province: STRING, city: STRING>, "
@@ -37,7 +40,7 @@ LOCATION_REPLY_SCHEMA = (
 
 def isp_reply_columns(http_status: Column, body: Column) -> list[Column]:
     """code, country, area, province, city, county, isp for one operator reply."""
-    parsed = F.from_json(body, ISP_REPLY_SCHEMA)
+    parsed = F.from_json(body, ISP_REPLY_SCHEMA, STRICT_JSON)
     data = parsed["data"]
     ok = F.coalesce(
         (http_status == 200) & (parsed["code"] == 0) & data.isNotNull(), F.lit(False)
@@ -59,7 +62,7 @@ def finite_number(text: Column) -> Column:
 
 def location_reply_columns(http_status: Column, body: Column) -> list[Column]:
     """ok, province, city, lon, lat for one location reply."""
-    parsed = F.from_json(body, LOCATION_REPLY_SCHEMA)
+    parsed = F.from_json(body, LOCATION_REPLY_SCHEMA, STRICT_JSON)
     content = parsed["content"]
     ok = F.coalesce((http_status == 200) & (parsed["status"] == "0"), F.lit(False))
     return [
