@@ -394,8 +394,8 @@ def client_reply_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = _client_counts(spark, tables_dir)
     isp_cache = replies.isp_reply_cache(decode_isp_replies(spark, tables_dir))
     loc_cache = replies.location_reply_cache(decode_location_replies(spark, tables_dir))
-    return replies.reply_outcomes(counts, isp_cache, F.col("code") == 0, "isp").unionByName(
-        replies.reply_outcomes(counts, loc_cache, F.col("ok"), "location")
+    return replies.reply_outcomes(
+        counts, {"isp": (isp_cache, F.col("code") == 0), "location": (loc_cache, F.col("ok"))}
     )
 
 

@@ -509,3 +509,169 @@ FROM ip_ranges a JOIN ip_ranges b
  AND (a.range_id, a.ip_start, a.ip_end) <> (b.range_id, b.ip_start, b.ip_end)
 WHERE a.ip_start <= a.ip_end AND b.ip_start <= b.ip_end
 """
+
+# Outcome of both lookup services per client, counted per service and outcome.
+CLIENT_REPLY_COVERAGE = PARSED_LINES + """
+, isp_cache AS (""" + ISP_REPLY_CACHE + """
+), loc_cache AS (""" + LOCATION_REPLY_CACHE + """
+), flags AS (
+  SELECT c.ip, c.count, i.code = 0 AS isp_ok, l.ok AS loc_ok
+  FROM clients c LEFT JOIN isp_cache i ON i.ip = c.ip LEFT JOIN loc_cache l ON l.ip = c.ip
+)
+SELECT 'isp' AS service,
+       CASE WHEN isp_ok IS NULL THEN 'missing' WHEN isp_ok THEN 'ok' ELSE 'failed' END AS outcome,
+       count(*) AS clients, CAST(sum(count) AS BIGINT) AS pv
+FROM flags GROUP BY 1, 2
+UNION ALL
+SELECT 'location', CASE WHEN loc_ok IS NULL THEN 'missing' WHEN loc_ok THEN 'ok' ELSE 'failed' END,
+       count(*), CAST(sum(count) AS BIGINT)
+FROM flags GROUP BY 1, 2
+"""
+
+# Matched clients whose successful operator reply names another province or operator.
+ISP_REPLY_RANGE_DISAGREEMENTS = PARSED_LINES + """
+, isp_cache AS (""" + ISP_REPLY_CACHE + r"""
+), pairs AS (
+  SELECT g.ip, g.count, c.province AS reply_province, g.province AS range_province,
+         c.isp AS reply_isp, g.isp AS range_isp
+  FROM geo g JOIN isp_cache c ON c.ip = g.ip
+  WHERE g.range_id IS NOT NULL AND c.code = 0
+), compared AS (
+  SELECT *,
+         lower(regexp_replace(reply_province, '^\s+|\s+$', '', 'g'))
+           IS DISTINCT FROM lower(regexp_replace(range_province, '^\s+|\s+$', '', 'g')) AS dp,
+         lower(regexp_replace(reply_isp, '^\s+|\s+$', '', 'g'))
+           IS DISTINCT FROM lower(regexp_replace(range_isp, '^\s+|\s+$', '', 'g')) AS di
+  FROM pairs
+)
+SELECT ip, count, reply_province, range_province, reply_isp, range_isp,
+       CASE WHEN dp AND di THEN 'both' WHEN dp THEN 'province' ELSE 'isp' END AS field
+FROM compared WHERE dp OR di
+"""
+
+# Page views and clients per map point, coordinates rounded half away from zero.
+PV_BY_MAP_POINT = "WITH le AS (" + LOCATION_ENRICHMENT + """)
+SELECT province, city,
+       CAST(round(CAST(lon AS DECIMAL(18, 6)), 2) AS DOUBLE) AS lon_cell,
+       CAST(round(CAST(lat AS DECIMAL(18, 6)), 2) AS DOUBLE) AS lat_cell,
+       CAST(sum(count) AS BIGINT) AS pv, count(*) AS clients
+FROM le WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+# Every client with the answers of both lookup services.
+CLIENT_GEO_PROFILE = "WITH ie AS (" + ISP_ENRICHMENT + "), le AS (" + LOCATION_ENRICHMENT + """)
+SELECT ie.ip, ie.count, ie.province, ie.city, ie.isp, le.province AS loc_province,
+       le.city AS loc_city, le.lon, le.lat
+FROM ie JOIN le ON le.ip = ie.ip
+"""
+
+# Requests and bytes per day and client.
+DAILY_CLIENT_COUNTS = PARSED_LINES + """
+SELECT log_date, ip, count(*) AS count, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM req GROUP BY log_date, ip
+"""
+
+# The rows of the city table.
+READ_CITY_NAMES = "SELECT city_id, name, province FROM cities"
+
+# Every non-NULL message of both topics with its parsed fields.
+PARSED_MESSAGES = r"""
+WITH m AS (
+  SELECT topic, kafka_partition, msg_offset, msg_ts, value FROM log_messages
+  WHERE value IS NOT NULL AND topic IN ('weblog-web', 'weblog-api')
+), tok AS (
+  SELECT *, regexp_replace(value, '[ ' || chr(13) || chr(10) || ']+$', '') AS trimmed,
+         string_split(regexp_replace(value, '[ ' || chr(13) || chr(10) || ']+$', ''), ' ') AS t
+  FROM m
+), f AS (
+  SELECT topic, kafka_partition, msg_offset, msg_ts, value, split_part(trimmed, ' ', 1) AS client,
+         t[1] AS ip,
+         CASE WHEN t[2] = '-' THEN NULL ELSE t[2] END AS ident,
+         CASE WHEN t[3] = '-' THEN NULL ELSE t[3] END AS auth_user,
+         regexp_replace(t[4], '^\[', '') AS time_text,
+         regexp_replace(t[5], '\]$', '') AS utc_offset,
+         replace(t[6], '"', '') AS method,
+         t[7] AS resource,
+         replace(t[8], '"', '') AS protocol,
+         CASE WHEN regexp_full_match(t[9], '[0-9]+') THEN TRY_CAST(t[9] AS INTEGER) END AS status,
+         CASE WHEN regexp_full_match(t[10], '[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END AS bytes,
+         CAST(len(t) AS INTEGER) AS n_fields
+  FROM tok
+), g AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(time_text, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+               AND regexp_full_match(utc_offset, '[+-][0-9]{4}')
+              THEN try_strptime(time_text || ' ' || utc_offset, '%d/%b/%Y:%H:%M:%S %z') END AS ts
+  FROM f
+), parsed AS (
+  SELECT *,
+         CASE WHEN ts IS NOT NULL THEN try_strptime(time_text, '%d/%b/%Y:%H:%M:%S') END AS local_ts,
+         (n_fields = 10 AND ts IS NOT NULL AND status IS NOT NULL) AS well_formed
+  FROM g
+)
+"""
+
+# Running lines per client address over the messages.
+STREAM_CLIENT_COUNTS = PARSED_MESSAGES + "SELECT client AS ip, count(*) AS count FROM parsed GROUP BY 1"
+
+# Running well-formed messages per method.
+STREAM_METHOD_COUNTS = PARSED_MESSAGES + """
+SELECT method AS method_name, count(*) AS count FROM parsed WHERE well_formed GROUP BY 1
+"""
+
+# Running well-formed messages per status.
+STREAM_STATUS_COUNTS = PARSED_MESSAGES + """
+SELECT status AS status_code, count(*) AS count FROM parsed WHERE well_formed GROUP BY 1
+"""
+
+# Well-formed messages per event-time minute.
+STREAM_PV_PER_MINUTE = PARSED_MESSAGES + """
+SELECT to_timestamp(floor(epoch(ts) / 60) * 60) AS window_start,
+       to_timestamp(floor(epoch(ts) / 60) * 60 + 60) AS window_end,
+       count(*) AS pv
+FROM parsed WHERE well_formed GROUP BY 1, 2
+"""
+
+# Messages per province of the range holding their client address.
+STREAM_PV_BY_PROVINCE = PARSED_MESSAGES + r"""
+, nums AS (
+  SELECT client,
+         CASE WHEN regexp_full_match(client, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+               AND CAST(split_part(client, '.', 1) AS BIGINT) <= 255
+               AND CAST(split_part(client, '.', 2) AS BIGINT) <= 255
+               AND CAST(split_part(client, '.', 3) AS BIGINT) <= 255
+               AND CAST(split_part(client, '.', 4) AS BIGINT) <= 255
+              THEN CAST(split_part(client, '.', 1) AS BIGINT) * 16777216
+                 + CAST(split_part(client, '.', 2) AS BIGINT) * 65536
+                 + CAST(split_part(client, '.', 3) AS BIGINT) * 256
+                 + CAST(split_part(client, '.', 4) AS BIGINT) END AS ip_num
+  FROM parsed
+)
+SELECT coalesce(r.province, 'XX') AS province, count(*) AS pv
+FROM nums n LEFT JOIN ip_ranges r ON n.ip_num BETWEEN r.ip_start AND r.ip_end
+GROUP BY 1
+"""
+
+# Every message with its parsed fields.
+STREAM_INGEST_LOG_MESSAGES = PARSED_MESSAGES + """
+SELECT topic, kafka_partition, msg_offset, msg_ts, ip, ident, auth_user, time_text, utc_offset,
+       method, resource, protocol, status, bytes, n_fields, ts, local_ts, well_formed
+FROM parsed
+"""
+
+# Malformed messages with the reason.
+STREAM_MALFORMED_QUARANTINE = PARSED_MESSAGES + """
+SELECT topic, kafka_partition, msg_offset, msg_ts, value, n_fields,
+       CASE WHEN n_fields <> 10 THEN 'field_count' WHEN ts IS NULL THEN 'bad_time'
+            ELSE 'bad_status' END AS reason
+FROM parsed WHERE NOT well_formed
+"""
+
+# Final client, method and status counts of the message stream.
+STREAM_COUNTS_TO_DB = PARSED_MESSAGES + """
+SELECT 'client' AS kind, client AS key, count(*) AS count FROM parsed GROUP BY 2
+UNION ALL
+SELECT 'method', method, count(*) FROM parsed WHERE well_formed GROUP BY 2
+UNION ALL
+SELECT 'status', CAST(status AS VARCHAR), count(*) FROM parsed WHERE well_formed GROUP BY 2
+"""
