@@ -258,3 +258,25 @@ def request_times_pinned_date(reqs: DataFrame, business_date: str = "2013-05-30"
     day_start = F.unix_date(F.lit(business_date).cast("date")).cast("bigint") * 86400
     stamp = day_start + second_of_day - offset_seconds(F.col("utc_offset"))
     return reqs.select("source", "byte_offset", stamp.cast("bigint").alias("time_stamp"))
+
+
+# Combined Log Format adds a quoted referrer and a quoted user agent at the end.
+_COMBINED_TAIL = r'"([^"]*)" "([^"]*)"$'
+
+
+def user_agent_counts(distinct_lines: DataFrame) -> DataFrame:
+    """user_agent, requests, clients over combined-format lines.
+
+    ``distinct_lines`` has one row per line (source, byte_offset, line). A
+    line counts when its trimmed text ends with a quoted referrer and a
+    quoted user agent; the agent is kept byte for byte ('-' when the client
+    sent none). Clients are distinct first tokens.
+    """
+    text = logline.trimmed(F.col("line"))
+    tagged = distinct_lines.select(
+        F.when(text.rlike(_COMBINED_TAIL), F.regexp_extract(text, _COMBINED_TAIL, 2)).alias("user_agent"),
+        logline.first_token(F.col("line")).alias("ip"),
+    ).where(F.col("user_agent").isNotNull())
+    return tagged.groupBy("user_agent").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients")
+    )

@@ -115,6 +115,12 @@ def pv_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pv_by_subnet(with_num)
 
 
+def user_agent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and clients per user agent of combined-format lines, to tell crawlers from people."""
+    lines = parse.distinct_lines(_lines(spark, tables_dir))
+    return reports.user_agent_counts(lines)
+
+
 def top_clients_by_bytes(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return reports.top_clients_by_bytes(_requests(spark, tables_dir, "ip", "bytes"), n)
 

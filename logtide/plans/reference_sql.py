@@ -675,3 +675,13 @@ SELECT 'method', method, count(*) FROM parsed WHERE well_formed GROUP BY 2
 UNION ALL
 SELECT 'status', CAST(status AS VARCHAR), count(*) FROM parsed WHERE well_formed GROUP BY 2
 """
+
+# Requests and clients per user agent of combined-format lines.
+USER_AGENT_COUNTS = PARSED_LINES + r"""
+, tagged AS (
+  SELECT regexp_replace(line, '[ ' || chr(13) || chr(10) || ']+$', '') AS trimmed FROM raw
+)
+SELECT regexp_extract(trimmed, '"([^"]*)" "([^"]*)"$', 2) AS user_agent, count(*) AS requests,
+       count(DISTINCT split_part(trimmed, ' ', 1)) AS clients
+FROM tagged WHERE regexp_matches(trimmed, '"([^"]*)" "([^"]*)"$') GROUP BY 1
+"""
