@@ -99,3 +99,20 @@ def test_daily_merge_replaces_reloaded_days(spark, scratch_dir, sf0001):
     assert sorted(map(tuple, again.collect())) == want
     total = spark.read.parquet(path).agg(F.sum("count")).collect()[0][0]
     assert total == batch.total_requests(spark, sf0001).collect()[0].requests
+
+
+def test_dashboard_refresh_touches_only_its_date(spark, scratch_dir, sf0001):
+    root = os.path.join(scratch_dir, "dash")
+    days = [r.log_date for r in batch.pv_uv_by_day(spark, sf0001).orderBy("log_date").collect()]
+    first, second = days[0].isoformat(), days[-1].isoformat()
+    batch.dashboard_refresh_for_date(spark, sf0001, first, root)
+    before = sorted(map(tuple, spark.read.parquet(f"{root}/pv_uv_by_day").collect()))
+    summary = batch.dashboard_refresh_for_date(spark, sf0001, second, root).collect()
+    assert {r.panel for r in summary} == set(batch.DAILY_PANELS)
+    after = sorted(map(tuple, spark.read.parquet(f"{root}/pv_uv_by_day").collect()))
+    assert [r for r in after if r[-1].isoformat() == first] == before
+    batch.dashboard_refresh_for_date(spark, sf0001, first, root)
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/pv_uv_by_day").collect())) == after
+    want = {r.log_date: (r.pv, r.uv) for r in batch.pv_uv_by_day(spark, sf0001).collect()}
+    for r in spark.read.parquet(f"{root}/pv_uv_by_day").collect():
+        assert (r.pv, r.uv) == want[r.log_date]
