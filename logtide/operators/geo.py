@@ -25,7 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.ipaddr import BUCKET_SHIFT, IPV4_MAX, bucket_of, ipv4_number
+from logtide.functions.ipaddr import (
+    BUCKET_SHIFT, IPV4_MAX, address_kind, bucket_of, ipv4_number,
+)
 from logtide.functions.replies import UNKNOWN
 
 RANGE_ATTRIBUTES = ["country", "area", "province", "city", "county", "isp", "lon", "lat"]
@@ -228,8 +230,6 @@ def pv_geo_rollup(geo: DataFrame) -> DataFrame:
 
 
 def unmatched_clients(counts: DataFrame, ranges: DataFrame, **kwargs) -> DataFrame:
-    from logtide.functions.ipaddr import address_kind
-
     located = attach_ranges(counts, ranges, attributes=[], **kwargs)
     return located.where(F.col("range_id").isNull()).select(
         "ip", "count", address_kind(F.col("ip")).alias("kind")

@@ -45,7 +45,6 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "ra
     broadcast join, which preserves the order of its streamed side), so
     writing it produces files in rank order without another sort.
     """
-    spark = df.sparkSession
     numbered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     numbered = numbered.checkpoint(eager=True)
     part = F.shiftright(F.col("_row_id"), _INDEX_BITS)
