@@ -108,12 +108,30 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
 
 def require_valid_ranges(ranges: DataFrame) -> None:
     """Fails when the dimension is not fit for the lookup joins."""
-    problems = validate_ip_ranges(ranges).limit(5).collect()
+    _raise_on_problems(validate_ip_ranges(ranges).limit(5).collect())
+
+
+def _raise_on_problems(problems) -> None:
     if problems:
         shown = ", ".join(f"{p.range_id}:{p.problem}" for p in problems)
         raise InvalidRangesError(f"ip_ranges has problems: {shown}")
 
 
+def _checked_size(ranges: DataFrame, exploded: DataFrame, validate: bool) -> int:
+    """Rows of the exploded dimension, validating the ranges in the same job."""
+    size = exploded.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(None).cast("bigint").alias("range_id"), F.lit(None).cast("string").alias("problem"), "n"
+    )
+    if validate:
+        problems = validate_ip_ranges(ranges).limit(5).select(
+            "range_id", "problem", F.lit(None).cast("bigint").alias("n")
+        )
+        size = problems.unionByName(size)
+    rows = size.collect()
+    _raise_on_problems([r for r in rows if r.problem is not None])
+    return next(r.n for r in rows if r.problem is None)
+
+
 def attach_ranges(
     df: DataFrame,
     ranges: DataFrame,
@@ -126,14 +144,13 @@ def attach_ranges(
 
     Rows whose address is not a valid IPv4 text or lies in no range keep NULL
     in the added columns. The dimension is checked first unless
-    ``validate`` is false, because an overlap would duplicate rows.
+    ``validate`` is false, because an overlap would duplicate rows; the
+    check and the size that picks the join strategy run as one small job.
     """
-    if validate:
-        require_valid_ranges(ranges)
     dim = ranges.select("range_id", "ip_start", "ip_end", *attributes)
     exploded = explode_to_buckets(dim)
     keyed = df.withColumn("_ip_num", ipv4_number(F.col(ip_col)))
-    if exploded.count() <= broadcast_rows:
+    if _checked_size(ranges, exploded, validate) <= broadcast_rows:
         keyed = keyed.withColumn("_bucket", bucket_of(F.col("_ip_num")))
         cond = (F.col("_bucket") == F.col("bucket")) & F.col("_ip_num").between(
             F.col("ip_start"), F.col("ip_end")
