@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.ipaddr import ipv4_number
 from logtide.operators import approx, geo, parse, quality, ranking, replies, reports, sessions
-from logtide.session import path_exists, run_folder
+from logtide.session import app_folder, path_exists, run_folder
 from logtide.sources import countfile, jdbc, logtable, logtext, tables
 
 
@@ -35,7 +35,8 @@ def _client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _results_url(spark: SparkSession, url: str | None) -> str:
-    return url or jdbc.derby_url(run_folder(spark, "results-db"))
+    """The given JDBC URL, or one embedded result database per application."""
+    return url or jdbc.derby_url(app_folder(spark, "results-db"))
 
 
 # ---------------------------------------------------------------- parsing

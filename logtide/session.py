@@ -33,6 +33,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "logtide", app, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def app_folder(spark: SparkSession, name: str) -> str:
+    """A folder shared by all jobs of this application, below the checkpoint folder."""
+    app = spark.sparkContext.applicationId
+    return os.path.join(checkpoint_root(spark), "logtide", app, name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its Hadoop file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
