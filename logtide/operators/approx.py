@@ -19,6 +19,7 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_uv_by_day(reqs: DataFrame) -> DataFrame:
+    """log_date, pv, uv_estimate: exact requests, sketched distinct clients."""
     return reqs.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("pv"),
         F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("uv_estimate"),
@@ -34,6 +35,7 @@ def approx_clients_by_province(located: DataFrame) -> DataFrame:
 
 
 def approx_bytes_percentiles_by_resource(reqs: DataFrame) -> DataFrame:
+    """resource, sized, p50, p95 from a quantile summary per resource."""
     sized = reqs.where(F.col("bytes").isNotNull())
     pct = F.percentile_approx("bytes", [0.5, 0.95], PERCENTILE_ACCURACY)
     return sized.groupBy("resource").agg(

@@ -247,6 +247,7 @@ def pv_geo_rollup(geo: DataFrame) -> DataFrame:
 
 
 def unmatched_clients(counts: DataFrame, ranges: DataFrame, **kwargs) -> DataFrame:
+    """ip, count, kind for clients in no range."""
     located = attach_ranges(counts, ranges, attributes=[], **kwargs)
     return located.where(F.col("range_id").isNull()).select(
         "ip", "count", address_kind(F.col("ip")).alias("kind")

@@ -43,6 +43,7 @@ def status_counts(reqs: DataFrame) -> DataFrame:
 
 
 def method_status_matrix(reqs: DataFrame) -> DataFrame:
+    """method, status, count over requests."""
     return reqs.groupBy("method", "status").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -82,6 +83,7 @@ def peak_time_points(reqs: DataFrame, n: int = 20, grain: str = "second") -> Dat
 
 
 def top_resources(reqs: DataFrame, n: int = 20) -> DataFrame:
+    """resource, count, rank: the n most requested resources, ties by resource bytes."""
     counted = reqs.groupBy("resource").agg(F.count(F.lit(1)).alias("count"))
     return top_n(counted, [F.desc("count"), F.asc("resource")], n).select("resource", "count", "rank")
 
@@ -99,12 +101,14 @@ def peak_minutes_per_day(reqs: DataFrame, n: int = 5) -> DataFrame:
 
 
 def top_resources_per_day(reqs: DataFrame, n: int = 10) -> DataFrame:
+    """log_date, resource, count, rank: the n most requested resources of each day."""
     counted = reqs.groupBy("log_date", "resource").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_n_per_group(counted, ["log_date"], [F.desc("count"), F.asc("resource")], n)
     return ranked.select("log_date", "resource", "count", "rank")
 
 
 def client_activity_span(reqs: DataFrame) -> DataFrame:
+    """ip, requests, first_ts, last_ts, active_days per client."""
     return reqs.groupBy("ip").agg(
         F.count(F.lit(1)).alias("requests"),
         F.min("ts").alias("first_ts"),
@@ -130,18 +134,21 @@ def new_clients_by_day(reqs: DataFrame) -> DataFrame:
 
 
 def pv_uv_by_day(reqs: DataFrame) -> DataFrame:
+    """log_date, pv, uv: requests and distinct clients per day."""
     return reqs.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct("ip").alias("uv")
     )
 
 
 def pv_by_hour(reqs: DataFrame) -> DataFrame:
+    """hour_start, pv, clients: requests and distinct clients per wall-clock hour."""
     return reqs.groupBy(logline.hour_start(F.col("local_ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct("ip").alias("clients")
     )
 
 
 def status_class(status):
+    """'1xx' to '5xx' for statuses 100 to 599, else 'other'."""
     return F.when(
         (status >= 100) & (status <= 599),
         F.concat(F.floor(status / 100).cast("string"), F.lit("xx")),
@@ -149,6 +156,7 @@ def status_class(status):
 
 
 def status_class_by_hour(reqs: DataFrame) -> DataFrame:
+    """hour_start, status_class, requests, share of the hour."""
     counted = reqs.groupBy(
         logline.hour_start(F.col("local_ts")).alias("hour_start"),
         status_class(F.col("status")).alias("status_class"),
@@ -158,6 +166,7 @@ def status_class_by_hour(reqs: DataFrame) -> DataFrame:
 
 
 def error_rate_by_resource(reqs: DataFrame) -> DataFrame:
+    """resource, requests, client_errors, server_errors, server_error_rate."""
     status = F.col("status")
     return (
         reqs.groupBy("resource")
@@ -175,6 +184,7 @@ def _bytes_sum():
 
 
 def bytes_by_day(reqs: DataFrame) -> DataFrame:
+    """log_date, requests, bytes, no_bytes."""
     return reqs.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("requests"),
         _bytes_sum().alias("bytes"),
@@ -183,6 +193,7 @@ def bytes_by_day(reqs: DataFrame) -> DataFrame:
 
 
 def top_clients_by_bytes(reqs: DataFrame, n: int = 20) -> DataFrame:
+    """ip, bytes, requests, rank: the n clients that received most bytes."""
     per_client = reqs.groupBy("ip").agg(
         _bytes_sum().alias("bytes"), F.count(F.lit(1)).alias("requests")
     )
@@ -190,6 +201,7 @@ def top_clients_by_bytes(reqs: DataFrame, n: int = 20) -> DataFrame:
 
 
 def bytes_stats_by_status(reqs: DataFrame) -> DataFrame:
+    """status, requests, sized and min, max, sum, mean of bytes."""
     return reqs.groupBy("status").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("bytes").alias("sized"),
@@ -212,12 +224,14 @@ def extension_of(resource):
 
 
 def pv_by_resource_type(reqs: DataFrame) -> DataFrame:
+    """extension, pv, bytes per file extension of the path."""
     return reqs.groupBy(extension_of(F.col("resource")).alias("extension")).agg(
         F.count(F.lit(1)).alias("pv"), _bytes_sum().alias("bytes")
     )
 
 
 def top_paths(reqs: DataFrame, n: int = 20) -> DataFrame:
+    """path, count, rank: the n most requested paths without query strings."""
     counted = reqs.groupBy(path_of(F.col("resource")).alias("path")).agg(
         F.count(F.lit(1)).alias("count")
     )

@@ -97,20 +97,24 @@ def top_clients(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 
 
 def client_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: requests, first and last instant, and number of active logged days."""
     reqs = _requests(spark, tables_dir, "ip", "ts", "log_date")
     return reports.client_activity_span(reqs)
 
 
 def new_clients_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logged day: active clients, those seen for the first time, and returning ones."""
     return reports.new_clients_by_day(_requests(spark, tables_dir, "ip", "log_date"))
 
 
 def visit_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Each client's requests grouped into visits split at pauses longer than ``gap_minutes``."""
     reqs = _requests(spark, tables_dir, "ip", "ts", "resource")
     return sessions.visit_sessions(reqs, gap_minutes)
 
 
 def pv_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct addresses per IPv4 /24 network, to spot heavy networks."""
     reqs = _requests(spark, tables_dir, "ip")
     with_num = reqs.select(ipv4_number(F.col("ip")).alias("ip_num")).where(F.col("ip_num").isNotNull())
     return reports.pv_by_subnet(with_num)
@@ -123,6 +127,7 @@ def user_agent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_clients_by_bytes(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The n clients that received the most bytes, with their request counts."""
     return reports.top_clients_by_bytes(_requests(spark, tables_dir, "ip", "bytes"), n)
 
 
@@ -130,79 +135,98 @@ def top_clients_by_bytes(spark: SparkSession, tables_dir: str, n: int = 20) -> D
 
 
 def method_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (method, status): the cross table behind the method and status panels."""
     return reports.method_status_matrix(_requests(spark, tables_dir, "method", "status"))
 
 
 def pv_by_time_of_day(spark: SparkSession, tables_dir: str, minutes: int = 60) -> DataFrame:
+    """Requests per period of ``minutes`` of the logged day, summed over all days."""
     return reports.pv_by_time_of_day(_requests(spark, tables_dir, "local_ts"), minutes)
 
 
 def abnormal_resources(spark: SparkSession, tables_dir: str, normal: Iterable[int] = (200,)) -> DataFrame:
+    """Requests per (resource, status) for statuses outside the ``normal`` set."""
     return reports.abnormal_resources(_requests(spark, tables_dir, "resource", "status"), normal)
 
 
 def peak_time_points(spark: SparkSession, tables_dir: str, n: int = 20, grain: str = "second") -> DataFrame:
+    """The n busiest time points of every month at a grain of second, minute or hour."""
     return reports.peak_time_points(_requests(spark, tables_dir, "local_ts"), n, grain)
 
 
 def top_resources(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The n most requested resources, query strings included."""
     return reports.top_resources(_requests(spark, tables_dir, "resource"), n)
 
 
 def peak_minutes_per_day(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n busiest minutes of every logged day."""
     return reports.peak_minutes_per_day(_requests(spark, tables_dir, "local_ts"), n)
 
 
 def top_resources_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n most requested resources of every logged day."""
     return reports.top_resources_per_day(_requests(spark, tables_dir, "log_date", "resource"), n)
 
 
 def pv_by_resource_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per file extension of the requested path."""
     return reports.pv_by_resource_type(_requests(spark, tables_dir, "resource", "bytes"))
 
 
 def top_paths(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The n most requested paths, query strings removed."""
     return reports.top_paths(_requests(spark, tables_dir, "resource"), n)
 
 
 def pv_uv_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct clients per logged day."""
     return reports.pv_uv_by_day(_requests(spark, tables_dir, "log_date", "ip"))
 
 
 def pv_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct clients per hour of the logged wall clock."""
     return reports.pv_by_hour(_requests(spark, tables_dir, "local_ts", "ip"))
 
 
 def status_class_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per status class (2xx, 4xx, ...) and hour with each class's share of the hour."""
     return reports.status_class_by_hour(_requests(spark, tables_dir, "local_ts", "status"))
 
 
 def error_rate_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per resource: requests, client errors, server errors and the server-error rate."""
     return reports.error_rate_by_resource(_requests(spark, tables_dir, "resource", "status"))
 
 
 def bytes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logged day: requests, bytes sent and requests without a byte count."""
     return reports.bytes_by_day(_requests(spark, tables_dir, "log_date", "bytes"))
 
 
 def bytes_stats_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status: requests, sized requests and min, max, sum and mean of bytes."""
     return reports.bytes_stats_by_status(_requests(spark, tables_dir, "status", "bytes"))
 
 
 def request_times_pinned_date(spark: SparkSession, tables_dir: str, business_date: str = "2013-05-30") -> DataFrame:
+    """Epoch seconds of every request with its time of day placed on ``business_date``."""
     reqs = _requests(spark, tables_dir, "local_ts", "utc_offset")
     return reports.request_times_pinned_date(reqs, business_date)
 
 
 def approx_uv_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact requests and approximate distinct clients per logged day (HyperLogLog++)."""
     return approx.approx_uv_by_day(_requests(spark, tables_dir, "log_date", "ip"))
 
 
 def approx_bytes_percentiles_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of response size per resource."""
     return approx.approx_bytes_percentiles_by_resource(_requests(spark, tables_dir, "resource", "bytes"))
 
 
 def approx_top_resources(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Every resource holding at least ``share`` of all requests, with its count."""
     return approx.approx_top_resources(_requests(spark, tables_dir, "resource"), share)
 
 
@@ -210,14 +234,17 @@ def approx_top_resources(spark: SparkSession, tables_dir: str, share: float = 0.
 
 
 def log_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: lines, re-read rows, well-formed, malformed and blank lines and time range."""
     return quality.log_quality_by_source(_lines(spark, tables_dir))
 
 
 def late_arriving_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed lines whose logged date differs from their folder's delivery date."""
     return quality.late_arriving_lines(_requests(spark, tables_dir, "log_date"))
 
 
 def duplicate_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line texts that occur on two or more lines, with their number of files."""
     return quality.duplicate_request_lines(parse.distinct_lines(_lines(spark, tables_dir)))
 
 
@@ -235,40 +262,49 @@ def _ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverted, out-of-space, duplicate-id and overlapping rows of the range dimension."""
     return geo.validate_ip_ranges(_ranges(spark, tables_dir))
 
 
 def client_geo_by_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client with country, area, province, city, county and operator of its range."""
     return geo.geo_by_ranges(_client_counts(spark, tables_dir), _ranges(spark, tables_dir))
 
 
 def client_location_by_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client with province, city and coordinates of its range."""
     return geo.location_by_ranges(_client_counts(spark, tables_dir), _ranges(spark, tables_dir))
 
 
 def pv_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and clients per province ('XX' for unmatched clients)."""
     return geo.pv_and_clients(client_geo_by_ranges(spark, tables_dir), "province")
 
 
 def isp_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and clients per province and network operator."""
     return geo.pv_and_clients(client_geo_by_ranges(spark, tables_dir), "province", "isp")
 
 
 def pv_by_isp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and clients per network operator."""
     return geo.pv_and_clients(client_geo_by_ranges(spark, tables_dir), "isp")
 
 
 def pv_geo_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and clients from country down to city, with subtotals and a grand total."""
     return geo.pv_geo_rollup(client_geo_by_ranges(spark, tables_dir))
 
 
 def top_clients_per_province(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n clients with the most lines in every province."""
     located = client_geo_by_ranges(spark, tables_dir)
     ranked = ranking.top_n_per_group(located, ["province"], [F.desc("count"), F.asc("ip")], n)
     return ranked.select("province", "ip", "count", "rank")
 
 
 def unmatched_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients in no range, with their counts and the kind of address."""
     return geo.unmatched_clients(_client_counts(spark, tables_dir), _ranges(spark, tables_dir))
 
 
@@ -292,6 +328,7 @@ def pv_by_province_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_pv_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per province and hour of the day, summed over all days."""
     per_client = (
         _requests(spark, tables_dir, "local_ts", "ip")
         .groupBy("ip", F.hour("local_ts").alias("hour_of_day"))
@@ -302,6 +339,7 @@ def hourly_pv_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_clients_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact requests and approximate distinct clients per province."""
     located = _requests_by_province(spark, tables_dir)
     return approx.approx_clients_by_province(located)
 
@@ -310,10 +348,12 @@ def approx_clients_by_province(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def decode_isp_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored operator reply decoded, 'XX' and code -1 for failures."""
     return replies.decode_isp_replies(tables.isp_replies(spark, tables_dir))
 
 
 def decode_location_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored location reply decoded, 'XX' and NULL coordinates for failures."""
     return replies.decode_location_replies(tables.location_replies(spark, tables_dir))
 
 
@@ -390,6 +430,7 @@ def isp_reply_cache_upsert(spark: SparkSession, tables_dir: str, cache_path: str
 
 
 def location_reply_cache_upsert(spark: SparkSession, tables_dir: str, cache_path: str | None = None) -> DataFrame:
+    """Newest successful location reply per address, merged into a cache folder."""
     decoded = decode_location_replies(spark, tables_dir)
     path = cache_path or run_folder(spark, "location-cache")
     return _merge_cache(spark, decoded, path, replies.location_reply_cache).select(
@@ -398,6 +439,7 @@ def location_reply_cache_upsert(spark: SparkSession, tables_dir: str, cache_path
 
 
 def client_reply_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients and page views with a successful, failed or missing reply per lookup service."""
     counts = _client_counts(spark, tables_dir)
     isp_cache = replies.isp_reply_cache(decode_isp_replies(spark, tables_dir))
     loc_cache = replies.location_reply_cache(decode_location_replies(spark, tables_dir))
@@ -407,6 +449,7 @@ def client_reply_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isp_reply_range_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched clients whose cached operator reply names another province or operator."""
     located = client_geo_by_ranges(spark, tables_dir)
     cache = replies.isp_reply_cache(decode_isp_replies(spark, tables_dir))
     return replies.range_disagreements(located, cache)
