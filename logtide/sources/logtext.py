@@ -1,7 +1,8 @@
 """Raw log files and line shards.
 
 ``read_log_lines`` reads any Hadoop file-system path (local, HDFS, object
-store) with one row per line and the file it came from. ``shard_log_lines``
+store) into the same (source, byte_offset, line) rows the log shippers
+deliver, so raw files feed every job directly. ``shard_log_lines``
 cuts lines into n text files of similar size for upload: a round-robin
 repartition balances row counts exactly, in parallel, with no line order
 to preserve.
@@ -9,15 +10,43 @@ to preserve.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """line, source for every line of the given files or folders."""
+    """source, byte_offset, line for every line of the given files or folders.
+
+    Lines end at LF only (a CR stays in the line). The text source does not
+    report where a line starts, so the offset is rebuilt from line lengths:
+    inside each split of a file the lines arrive in order, so a running sum
+    of (UTF-8 length + 1) over the split gives offsets within it, and a
+    running sum of split sizes over a file gives each split's base. Both
+    windows are bounded: one by the split size, one by the splits of a file.
+    Offsets are exact for valid UTF-8 text; a byte sequence that is not
+    valid UTF-8 is read as replacement characters and shifts later offsets.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.option("lineSep", "\n").text(paths)
-    return df.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source"))
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    sized = raw.withColumn("_len", F.octet_length("line") + 1)
+    before = Window.partitionBy("source", "_split").orderBy("_row").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = sized.withColumn("_within", F.coalesce(F.sum("_len").over(before), F.lit(0)))
+    splits = sized.groupBy("source", "_split").agg(F.sum("_len").alias("_bytes"))
+    earlier = Window.partitionBy("source").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    bases = splits.select(
+        "source", "_split", F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_base")
+    )
+    located = within.join(bases, ["source", "_split"])
+    return located.select(
+        "source", (F.col("_base") + F.col("_within")).cast("bigint").alias("byte_offset"), "line"
+    )
 
 
 def shard_log_lines(spark: SparkSession, lines: DataFrame, path: str, n: int = 5) -> DataFrame:

@@ -75,8 +75,38 @@ def test_text_files_read_with_their_source(spark, scratch_dir):
     with open(os.path.join(folder, "b.log"), "w") as fh:
         fh.write('192.0.2.2 - - [30/May/2013:23:59:59 +0800] "GET /b HTTP/1.1" 404 -')
     rows = read_log_lines(spark, folder).collect()
+    got = sorted((os.path.basename(r.source), r.byte_offset, r.line) for r in rows)
+    first = '192.0.2.1 - - [30/May/2013:23:59:58 +0800] "GET /a HTTP/1.1" 200 12'
+    assert got == [
+        ("a.log", 0, first), ("a.log", len(first) + 1, ""), ("a.log", len(first) + 2, "   "),
+        ("b.log", 0, '192.0.2.2 - - [30/May/2013:23:59:59 +0800] "GET /b HTTP/1.1" 404 -'),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "300"])
+def test_raw_files_round_trip_to_the_line_table(spark, scratch_dir, sf0001, split_bytes):
+    from logtide.operators.parse import distinct_lines
+    from logtide.sources import tables
+
+    lines = distinct_lines(tables.access_lines(spark, sf0001)).collect()
     by_file = {}
-    for r in rows:
-        by_file.setdefault(os.path.basename(r.source), []).append(r.line)
-    assert sorted(by_file["a.log"]) == sorted(['192.0.2.1 - - [30/May/2013:23:59:58 +0800] "GET /a HTTP/1.1" 200 12', "", "   "])
-    assert by_file["b.log"] == ['192.0.2.2 - - [30/May/2013:23:59:59 +0800] "GET /b HTTP/1.1" 404 -']
+    for r in lines:
+        by_file.setdefault(r.source, []).append((r.byte_offset, r.line))
+    root = os.path.join(scratch_dir, "raw")
+    for source, rows in by_file.items():
+        path = root + source
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            for offset, line in sorted(rows):
+                assert fh.tell() == offset
+                fh.write(line.encode("utf-8") + b"\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        back = read_log_lines(spark, root + "/landing/weblog/*/").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    prefix = "file:" + root
+    got = sorted((r.source[len(prefix):] if r.source.startswith(prefix) else r.source, r.byte_offset, r.line)
+                 for r in back)
+    assert got == sorted((r.source, r.byte_offset, r.line) for r in lines)
