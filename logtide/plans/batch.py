@@ -48,11 +48,15 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Lines that are not well-formed requests, with the reason; also written to a quarantine folder."""
+    """Lines that are not well-formed requests, with the reason; also appended to a quarantine folder.
+
+    The quarantine folder accumulates across runs; the returned rows are
+    those of this run.
+    """
     bad = parse.malformed_lines(_lines(spark, tables_dir))
     path = quarantine_path or run_folder(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    bad.write.mode("append").parquet(path)
+    return bad
 
 
 def total_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

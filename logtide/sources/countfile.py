@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 
 def write_counts(
-    counts: DataFrame, path: str, key: str = "ip", sep: str = "\t", mode: str = "overwrite"
+    counts: DataFrame, path: str, key: str = "ip", sep: str = "\t", mode: str = "errorifexists"
 ) -> None:
-    """Writes ``key SEP count`` lines in the DataFrame's current order."""
+    """Writes ``key SEP count`` lines in the DataFrame's current order.
+
+    An existing folder is an error unless the caller asks for another mode.
+    """
     text = F.concat(F.col(key), F.lit(sep), F.col("count").cast("string")).alias("value")
     counts.select(text).write.mode(mode).option("lineSep", "\n").text(path)
 

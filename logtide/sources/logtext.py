@@ -60,7 +60,7 @@ def shard_log_lines(spark: SparkSession, lines: DataFrame, path: str, n: int = 5
     if n < 1:
         raise ValueError("n must be positive")
     dealt = lines.select("line").repartition(n)
-    dealt.write.mode("overwrite").option("lineSep", "\n").text(path)
+    dealt.write.mode("errorifexists").option("lineSep", "\n").text(path)
     back = spark.read.option("lineSep", "\n").text(path)
     shard = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("int")
     return back.select(shard.alias("shard"), F.col("value").alias("line"))
