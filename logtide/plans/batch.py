@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from logtide.functions.ipaddr import ipv4_number
 from logtide.operators import approx, geo, parse, quality, ranking, replies, reports, sessions
-from logtide.session import app_folder, path_exists, run_folder
-from logtide.sources import countfile, jdbc, logtable, logtext, tables
+from logtide.session import app_folder, run_folder
+from logtide.sources import countfile, jdbc, logtable, logtext, snapshots, tables
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,18 +412,14 @@ def client_geo_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merge_cache(spark: SparkSession, decoded: DataFrame, cache_path: str, pick) -> DataFrame:
-    """Merges decoded replies into the cache folder and returns the new cache.
+    """Merges decoded replies into the latest cache version and stores the next one.
 
-    The merged rows are checkpointed before the folder is rewritten, so the
-    write does not read the files it replaces.
+    The merge is a maximum per address, so merging the same replies again,
+    or in another split or order, yields the same cache.
     """
-    if path_exists(spark, cache_path):
-        merged_input = spark.read.parquet(cache_path).unionByName(decoded)
-    else:
-        merged_input = decoded
-    merged = pick(merged_input).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(cache_path)
-    return spark.read.parquet(cache_path)
+    current = snapshots.read_latest(spark, cache_path)
+    merged_input = decoded if current is None else current.unionByName(decoded)
+    return snapshots.write_next(spark, cache_path, pick(merged_input))
 
 
 def isp_reply_cache_upsert(spark: SparkSession, tables_dir: str, cache_path: str | None = None) -> DataFrame:

@@ -88,6 +88,7 @@ def test_reply_cache_merge_twice_changes_nothing(spark, scratch_dir, sf0001):
     once = sorted(map(tuple, batch.isp_reply_cache_upsert(spark, sf0001, path).collect()))
     twice = sorted(map(tuple, batch.isp_reply_cache_upsert(spark, sf0001, path).collect()))
     assert once == twice
+    assert sorted(os.listdir(path)) == ["version=0", "version=1"]
 
 
 def test_daily_merge_replaces_reloaded_days(spark, scratch_dir, sf0001):
