@@ -72,11 +72,15 @@ def total_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_request_counts(spark: SparkSession, tables_dir: str, counts_path: str | None = None) -> DataFrame:
-    """Lines per client address; also written as a tab-separated file in address order."""
+    """Lines per client address; also written as a tab-separated file in address order.
+
+    The rows returned are read back from the written file, so the log is
+    deduplicated and counted once.
+    """
     counts = _client_counts(spark, tables_dir)
     path = counts_path or run_folder(spark, "client-counts")
     countfile.write_counts(counts.orderBy("ip"), path)
-    return counts
+    return countfile.read_counts(spark, path)
 
 
 def sorted_client_counts(
@@ -374,8 +378,12 @@ def _location_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def isp_enrichment_load(
     spark: SparkSession, tables_dir: str, url: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Clients with city, province and operator; (city, province, isp, count) appended to table ip."""
-    enriched = _isp_enrichment(spark, tables_dir)
+    """Clients with city, province and operator; (city, province, isp, count) appended to table ip.
+
+    The per-client rows are checkpointed once, so the relational write and
+    the returned rows do not each deduplicate the log again.
+    """
+    enriched = _isp_enrichment(spark, tables_dir).checkpoint(eager=True)
     jdbc.write_jdbc(
         enriched.select("city", "province", "isp", "count"), _results_url(spark, url), "ip",
         mode="overwrite" if overwrite else "append",
@@ -386,8 +394,11 @@ def isp_enrichment_load(
 def location_enrichment_load(
     spark: SparkSession, tables_dir: str, url: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Clients with province, city and coordinates; (province, city, lon, lat) appended to table address."""
-    enriched = _location_enrichment(spark, tables_dir)
+    """Clients with province, city and coordinates; (province, city, lon, lat) appended to table address.
+
+    The per-client rows are checkpointed once, as in ``isp_enrichment_load``.
+    """
+    enriched = _location_enrichment(spark, tables_dir).checkpoint(eager=True)
     jdbc.write_jdbc(
         enriched.select("province", "city", "lon", "lat"), _results_url(spark, url), "address",
         mode="overwrite" if overwrite else "append",

@@ -31,5 +31,5 @@ def test_top_n_per_group_limits_before_the_shuffle(spark, sf0001):
 
 
 def test_partial_aggregation_before_shuffle(spark, sf0001):
-    plan = _plan(batch.client_request_counts(spark, sf0001))
-    assert plan.count("HashAggregate") >= 2
+    plan = _plan(batch.top_clients_by_bytes(spark, sf0001))
+    assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
