@@ -33,3 +33,14 @@ def test_top_n_per_group_limits_before_the_shuffle(spark, sf0001):
 def test_partial_aggregation_before_shuffle(spark, sf0001):
     plan = _plan(batch.top_clients_by_bytes(spark, sf0001))
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+
+
+def test_line_deduplication_is_a_hash_aggregate(spark, sf0001):
+    plan = _plan(batch.pv_by_time_of_day(spark, sf0001))
+    assert "SortAggregate" not in plan
+    assert "ReadSchema: struct<source:string,byte_offset:bigint,line:string>" in plan
+
+
+def test_visits_do_not_read_the_log_twice(spark, sf0001):
+    plan = _plan(batch.visit_sessions(spark, sf0001))
+    assert plan.count("FileScan parquet") == 0
