@@ -598,7 +598,7 @@ def read_city_names(
 
 DAILY_PANELS = (
     "pv_uv_by_day", "bytes_by_day", "pv_by_province_by_day", "top_resources_per_day",
-    "peak_minutes_per_day", "daily_client_counts",
+    "peak_minutes_per_day", "pv_by_hour", "status_class_by_hour", "daily_client_counts",
 )
 
 
@@ -616,7 +616,7 @@ def dashboard_refresh_for_date(
     all panels. By default the latest logged date is refreshed. Returns one
     row per panel: panel, log_date, rows written.
     """
-    reqs_all = _requests(spark, tables_dir, "log_date", "ip", "local_ts", "resource", "bytes")
+    reqs_all = _requests(spark, tables_dir, "log_date", "ip", "local_ts", "resource", "status", "bytes")
     if log_date is None:
         day = reqs_all.agg(F.max("log_date")).collect()[0][0]
         if day is None:
@@ -638,6 +638,10 @@ def dashboard_refresh_for_date(
         ),
         "top_resources_per_day": reports.top_resources_per_day(reqs),
         "peak_minutes_per_day": reports.peak_minutes_per_day(reqs),
+        "pv_by_hour": reports.pv_by_hour(reqs).withColumn("log_date", F.to_date("hour_start")),
+        "status_class_by_hour": reports.status_class_by_hour(reqs).withColumn(
+            "log_date", F.to_date("hour_start")
+        ),
         "daily_client_counts": per_client,
     }
     root = dashboard_root or run_folder(spark, "dashboard")
