@@ -238,10 +238,14 @@ def top_paths(reqs: DataFrame, n: int = 20) -> DataFrame:
     return top_n(counted, [F.desc("count"), F.asc("path")], n).select("path", "count", "rank")
 
 
-def pv_by_subnet(reqs_with_num: DataFrame) -> DataFrame:
-    """subnet, pv, clients over requests carrying a non-NULL ``ip_num``."""
-    return reqs_with_num.groupBy(subnet24(F.col("ip_num")).alias("subnet")).agg(
-        F.count(F.lit(1)).alias("pv"), F.count_distinct("ip_num").alias("clients")
+def pv_by_subnet(clients: DataFrame) -> DataFrame:
+    """subnet, pv, clients over per-address counts carrying a non-NULL ``ip_num``.
+
+    clients counts distinct address numbers, so texts that spell the same
+    address differently count once.
+    """
+    return clients.groupBy(subnet24(F.col("ip_num")).alias("subnet")).agg(
+        F.sum("count").cast("bigint").alias("pv"), F.count_distinct("ip_num").alias("clients")
     )
 
 

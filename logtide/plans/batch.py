@@ -122,10 +122,17 @@ def visit_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30
 
 
 def pv_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests and distinct addresses per IPv4 /24 network, to spot heavy networks."""
-    reqs = _requests(spark, tables_dir, "ip")
-    with_num = reqs.select(ipv4_number(F.col("ip")).alias("ip_num")).where(F.col("ip_num").isNotNull())
-    return reports.pv_by_subnet(with_num)
+    """Requests and distinct addresses per IPv4 /24 network, to spot heavy networks.
+
+    Requests are first counted per address text; the address number is an
+    aggregate of that step, so the test for a valid IPv4 address runs once
+    per client after the shuffle instead of being pushed down and parsed
+    again for every raw line.
+    """
+    per_ip = _requests(spark, tables_dir, "ip").groupBy("ip").agg(
+        F.count(F.lit(1)).alias("count"), F.max(ipv4_number(F.col("ip"))).alias("ip_num")
+    )
+    return reports.pv_by_subnet(per_ip.where(F.col("ip_num").isNotNull()))
 
 
 def user_agent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
