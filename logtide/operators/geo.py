@@ -149,7 +149,11 @@ def attach_ranges(
     """
     dim = ranges.select("range_id", "ip_start", "ip_end", *attributes)
     exploded = explode_to_buckets(dim)
-    keyed = df.withColumn("_ip_num", ipv4_number(F.col(ip_col)))
+    # Addresses that are not IPv4 get the number -1, which lies in no valid
+    # range (and in block -1, which no range has). A NULL here would let Spark
+    # infer IS NOT NULL filters from the join condition and push the address
+    # parsing down to the raw lines, where it would run again for every line.
+    keyed = df.withColumn("_ip_num", F.coalesce(ipv4_number(F.col(ip_col)), F.lit(-1).cast("bigint")))
     if _checked_size(ranges, exploded, validate) <= broadcast_rows:
         keyed = keyed.withColumn("_bucket", bucket_of(F.col("_ip_num")))
         cond = (F.col("_bucket") == F.col("bucket")) & F.col("_ip_num").between(
@@ -162,7 +166,7 @@ def attach_ranges(
 
 def _attach_ranges_sorted(keyed: DataFrame, dim: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """As-of range match per /16 block for dimensions too large to broadcast."""
-    addresses = keyed.select("_ip_num").where(F.col("_ip_num").isNotNull()).distinct()
+    addresses = keyed.select("_ip_num").distinct()
     block_start = F.shiftleft(F.col("bucket"), BUCKET_SHIFT)
     starts = explode_to_buckets(dim).select(
         "bucket",
