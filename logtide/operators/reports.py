@@ -249,11 +249,19 @@ def pv_by_subnet(clients: DataFrame) -> DataFrame:
     )
 
 
-def request_times(log: DataFrame) -> DataFrame:
-    """id, time_stamp: row key and epoch seconds of every well-formed request."""
-    return log.where(F.col("well_formed")).select(
-        F.col("row_key").alias("id"), F.unix_seconds("ts").alias("time_stamp")
-    )
+def request_times(log: DataFrame, business_date: str | None = None) -> DataFrame:
+    """id, time_stamp: row key and epoch seconds of every well-formed request.
+
+    With ``business_date`` the seconds place each request's logged time of
+    day on that date in its own offset, as ``request_times_pinned_date``
+    does; ``log`` then also needs local_ts and utc_offset.
+    """
+    wf = log.where(F.col("well_formed"))
+    if business_date is None:
+        stamp = F.unix_seconds("ts")
+    else:
+        stamp = pinned_seconds(F.col("local_ts"), F.col("utc_offset"), business_date)
+    return wf.select(F.col("row_key").alias("id"), stamp.alias("time_stamp"))
 
 
 def offset_seconds(utc_offset):
@@ -270,11 +278,15 @@ def request_times_pinned_date(reqs: DataFrame, business_date: str = "2013-05-30"
     The wall-clock time of day is placed on ``business_date`` in the line's
     own offset, which is how the original time export computed its seconds.
     """
-    ts = F.col("local_ts")
-    second_of_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    stamp = pinned_seconds(F.col("local_ts"), F.col("utc_offset"), business_date)
+    return reqs.select("source", "byte_offset", stamp.alias("time_stamp"))
+
+
+def pinned_seconds(local_ts, utc_offset, business_date: str):
+    """Epoch seconds of the time of day of ``local_ts`` on ``business_date`` at ``utc_offset``."""
+    second_of_day = F.hour(local_ts) * 3600 + F.minute(local_ts) * 60 + F.second(local_ts)
     day_start = F.unix_date(F.lit(business_date).cast("date")).cast("bigint") * 86400
-    stamp = day_start + second_of_day - offset_seconds(F.col("utc_offset"))
-    return reqs.select("source", "byte_offset", stamp.cast("bigint").alias("time_stamp"))
+    return (day_start + second_of_day - offset_seconds(utc_offset)).cast("bigint")
 
 
 # Combined Log Format adds a quoted referrer and a quoted user agent at the end.

@@ -515,11 +515,17 @@ def request_time_export(
     table: str = DEFAULT_LOG_TABLE,
     url: str | None = None,
     overwrite: bool = False,
+    business_date: str | None = None,
 ) -> DataFrame:
-    """Row key and epoch second of every well-formed request, appended to table time."""
+    """Row key and epoch second of every well-formed request, appended to table time.
+
+    ``business_date`` pins every request's time of day to one date, as the
+    original time export did; by default the logged date is used.
+    """
     bulk_load_log_table(spark, tables_dir, load_id, table)
-    log = logtable.scan_log_table(spark, table, ["row_key", "ts", "well_formed"], load_id)
-    times = reports.request_times(log)
+    columns = ["row_key", "ts", "local_ts", "utc_offset", "well_formed"]
+    log = logtable.scan_log_table(spark, table, columns, load_id)
+    times = reports.request_times(log, business_date)
     jdbc.write_jdbc(times, _results_url(spark, url), "time", mode="overwrite" if overwrite else "append")
     return times
 

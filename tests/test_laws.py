@@ -110,3 +110,10 @@ def test_raw_files_round_trip_to_the_line_table(spark, scratch_dir, sf0001, spli
     got = sorted((r.source[len(prefix):] if r.source.startswith(prefix) else r.source, r.byte_offset, r.line)
                  for r in back)
     assert got == sorted((r.source, r.byte_offset, r.line) for r in lines)
+
+
+def test_pinned_time_export_matches_pinned_report(spark, sf0001):
+    pinned = batch.request_time_export(spark, sf0001, load_id="pinned", table="log_pinned",
+                                       business_date="2013-05-30")
+    report = batch.request_times_pinned_date(spark, sf0001)
+    assert sorted(r.time_stamp for r in pinned.collect()) == sorted(r.time_stamp for r in report.collect())
