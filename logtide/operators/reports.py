@@ -309,3 +309,21 @@ def user_agent_counts(distinct_lines: DataFrame) -> DataFrame:
     return tagged.groupBy("user_agent").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients")
     )
+
+
+# Log files are named <server>-<nnn>.access.log; the server is the part before the number.
+_SERVER_OF_FILE = r"([^/]+)-[0-9]+\.[^/]*$"
+
+
+def server_of(source):
+    """The log server named by a file path, or the whole file name when it has no number part."""
+    name = F.substring_index(source, "/", -1)
+    server = F.regexp_extract(source, _SERVER_OF_FILE, 1)
+    return F.when(server != "", server).otherwise(name)
+
+
+def status_counts_by_server(reqs: DataFrame) -> DataFrame:
+    """server, status, requests: well-formed requests per log server and status."""
+    return reqs.groupBy(server_of(F.col("source")).alias("server"), "status").agg(
+        F.count(F.lit(1)).alias("requests")
+    )

@@ -135,6 +135,11 @@ def pv_by_subnet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pv_by_subnet(per_ip.where(F.col("ip_num").isNotNull()))
 
 
+def status_counts_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per status code and log server (from the file name), to spot one failing server."""
+    return reports.status_counts_by_server(_requests(spark, tables_dir, "status"))
+
+
 def user_agent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and clients per user agent of combined-format lines, to tell crawlers from people."""
     lines = parse.distinct_lines(_lines(spark, tables_dir))

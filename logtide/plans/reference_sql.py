@@ -685,3 +685,12 @@ SELECT regexp_extract(trimmed, '"([^"]*)" "([^"]*)"$', 2) AS user_agent, count(*
        count(DISTINCT split_part(trimmed, ' ', 1)) AS clients
 FROM tagged WHERE regexp_matches(trimmed, '"([^"]*)" "([^"]*)"$') GROUP BY 1
 """
+
+# Well-formed requests per log server (from the file name) and status.
+STATUS_COUNTS_BY_SERVER = PARSED_LINES + r"""
+SELECT CASE WHEN regexp_extract(source, '([^/]+)-[0-9]+\.[^/]*$', 1) <> ''
+            THEN regexp_extract(source, '([^/]+)-[0-9]+\.[^/]*$', 1)
+            ELSE string_split(source, '/')[-1] END AS server,
+       status, count(*) AS requests
+FROM req GROUP BY 1, 2
+"""
