@@ -56,12 +56,14 @@ def explode_to_buckets(ranges: DataFrame) -> DataFrame:
     )
 
 
-def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
+def validate_ip_ranges(ranges: DataFrame, distinct_pairs: bool = True) -> DataFrame:
     """range_id, problem, other_range_id for every defect of the dimension.
 
     Overlaps are found without comparing all pairs: two closed intervals
     overlap exactly when the start of one lies inside the other, so each
     range start is looked up like an address, in its own /16 block only.
+    Two ranges with the same start find each other twice; ``distinct_pairs``
+    reports such a pair once (a check for any problem can skip that step).
     """
     r = ranges.select("range_id", "ip_start", "ip_end")
     inverted = r.where(F.col("ip_start") > F.col("ip_end")).select(
@@ -101,35 +103,48 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
             F.lit("overlap").alias("problem"),
             F.greatest("a_id", "b_id").alias("other_range_id"),
         )
-        .distinct()
     )
+    if distinct_pairs:
+        overlaps = overlaps.distinct()
     return singles.unionByName(overlaps)
 
 
 def require_valid_ranges(ranges: DataFrame) -> None:
     """Fails when the dimension is not fit for the lookup joins."""
-    _raise_on_problems(validate_ip_ranges(ranges).limit(5).collect())
+    _checked_size(ranges, None, True)
 
 
-def _raise_on_problems(problems) -> None:
-    if problems:
-        shown = ", ".join(f"{p.range_id}:{p.problem}" for p in problems)
-        raise InvalidRangesError(f"ip_ranges has problems: {shown}")
+def _summary(df: DataFrame, kind: str) -> DataFrame:
+    """One row: kind, number of rows of df, and one of them as an example."""
+    example = F.first(F.concat_ws(":", *[F.col(c).cast("string") for c in df.columns]))
+    return df.agg(F.count(F.lit(1)).alias("n"), example.alias("example")).select(
+        F.lit(kind).alias("kind"), "n", "example"
+    )
 
 
-def _checked_size(ranges: DataFrame, exploded: DataFrame, validate: bool) -> int:
-    """Rows of the exploded dimension, validating the ranges in the same job."""
-    size = exploded.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(None).cast("bigint").alias("range_id"), F.lit(None).cast("string").alias("problem"), "n"
-    )
+def _checked_size(ranges: DataFrame, exploded: DataFrame | None, validate: bool) -> int:
+    """Rows of the exploded dimension, validating the ranges in the same job.
+
+    Both answers are global aggregates, so the check is one small job however
+    many problems there are (a LIMIT would re-run over more and more
+    partitions while it finds none).
+    """
+    parts = []
+    if exploded is not None:
+        parts.append(_summary(exploded.select("range_id"), "size"))
     if validate:
-        problems = validate_ip_ranges(ranges).limit(5).select(
-            "range_id", "problem", F.lit(None).cast("bigint").alias("n")
+        parts.append(_summary(validate_ip_ranges(ranges, distinct_pairs=False), "problems"))
+    if not parts:
+        return 0
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    rows = {r.kind: r for r in out.collect()}
+    if validate and rows["problems"].n:
+        raise InvalidRangesError(
+            f"ip_ranges has {rows['problems'].n} problem rows, for example {rows['problems'].example}"
         )
-        size = problems.unionByName(size)
-    rows = size.collect()
-    _raise_on_problems([r for r in rows if r.problem is not None])
-    return next(r.n for r in rows if r.problem is None)
+    return rows["size"].n if exploded is not None else 0
 
 
 def attach_ranges(
