@@ -42,8 +42,11 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
     Malformed lines are kept with well_formed false; nothing is dropped.
     """
-    parsed = with_parsed_fields(lines).select(*LINE_KEY, *logline.PARSED_COLUMNS)
-    return distinct_lines(parsed)
+    # All fields are kept, so the raw line is the narrowest row to shuffle:
+    # deduplicate it first, then parse each distinct line once.
+    return with_parsed_fields(distinct_lines(lines.select(*LINE_KEY, "line"))).select(
+        *LINE_KEY, *logline.PARSED_COLUMNS
+    )
 
 
 def requests(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
