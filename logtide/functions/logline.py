@@ -3,8 +3,9 @@
 Everything here is a built-in Spark expression, so parsing runs inside
 whole-stage code generation and never leaves the JVM.
 
-A line is split the way the original loader split it: on every single
-space, keeping empty tokens, after trailing spaces, CR and LF are removed.
+A line is split on every single space, keeping empty tokens, after trailing
+spaces, CR and LF are removed; quoting is not interpreted, so a line with a
+space inside its request has more than ten tokens and counts as malformed.
 The ten Common Log Format positions are::
 
     ip ident auth_user [time_text utc_offset] "method resource protocol" status bytes

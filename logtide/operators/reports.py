@@ -276,7 +276,7 @@ def request_times_pinned_date(reqs: DataFrame, business_date: str = "2013-05-30"
     """source, byte_offset, time_stamp with the logged time of day on one date.
 
     The wall-clock time of day is placed on ``business_date`` in the line's
-    own offset, which is how the original time export computed its seconds.
+    own offset, so requests of different days line up by time of day.
     """
     stamp = pinned_seconds(F.col("local_ts"), F.col("utc_offset"), business_date)
     return reqs.select("source", "byte_offset", stamp.alias("time_stamp"))

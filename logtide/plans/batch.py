@@ -524,8 +524,9 @@ def request_time_export(
 ) -> DataFrame:
     """Row key and epoch second of every well-formed request, appended to table time.
 
-    ``business_date`` pins every request's time of day to one date, as the
-    original time export did; by default the logged date is used.
+    ``business_date`` pins every request's time of day to one date, for
+    dashboards that compare times of day across days; by default the logged
+    date is used.
     """
     bulk_load_log_table(spark, tables_dir, load_id, table)
     columns = ["row_key", "ts", "local_ts", "utc_offset", "well_formed"]
