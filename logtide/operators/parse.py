@@ -42,11 +42,11 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
     Malformed lines are kept with well_formed false; nothing is dropped.
     """
-    # All fields are kept, so the raw line is the narrowest row to shuffle:
-    # deduplicate it first, then parse each distinct line once.
-    return with_parsed_fields(distinct_lines(lines.select(*LINE_KEY, "line"))).select(
-        *LINE_KEY, *logline.PARSED_COLUMNS
-    )
+    # Parsing runs before the shuffle, in the scan tasks, where parallelism
+    # follows the input splits; after the shuffle, adaptive execution may
+    # coalesce the small deduplicated partitions and leave few tasks to parse.
+    parsed = with_parsed_fields(lines).select(*LINE_KEY, *logline.PARSED_COLUMNS)
+    return distinct_lines(parsed)
 
 
 def requests(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
