@@ -57,11 +57,15 @@ def late_arriving_lines(reqs: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_request_lines(distinct: DataFrame) -> DataFrame:
-    """line, occurrences, sources for trimmed non-blank texts seen on two or more lines."""
-    texts = distinct.select("source", logline.trimmed(F.col("line")).alias("line")).where(
-        F.col("line") != ""
-    )
+def duplicate_request_lines(lines: DataFrame) -> DataFrame:
+    """line, occurrences, sources for trimmed non-blank texts seen on two or more lines.
+
+    ``lines`` are raw rows, copies included; the text is trimmed in the scan
+    tasks and each (source, byte_offset) is then kept once.
+    """
+    texts = lines.select(
+        *LINE_KEY, logline.trimmed(F.col("line")).alias("line")
+    ).where(F.col("line") != "").distinct()
     return (
         texts.groupBy("line")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("source").alias("sources"))

@@ -293,19 +293,21 @@ def pinned_seconds(local_ts, utc_offset, business_date: str):
 _COMBINED_TAIL = r'"([^"]*)" "([^"]*)"$'
 
 
-def user_agent_counts(distinct_lines: DataFrame) -> DataFrame:
+def user_agent_counts(lines: DataFrame) -> DataFrame:
     """user_agent, requests, clients over combined-format lines.
 
-    ``distinct_lines`` has one row per line (source, byte_offset, line). A
-    line counts when its trimmed text ends with a quoted referrer and a
-    quoted user agent; the agent is kept byte for byte ('-' when the client
-    sent none). Clients are distinct first tokens.
+    ``lines`` has (source, byte_offset, line) rows, copies included. A line
+    counts when its trimmed text ends with a quoted referrer and a quoted
+    user agent; the agent is kept byte for byte ('-' when the client sent
+    none). Clients are distinct first tokens. Agent and client are taken in
+    the scan tasks, and only combined-format lines are deduplicated.
     """
     text = logline.trimmed(F.col("line"))
-    tagged = distinct_lines.select(
+    tagged = lines.select(
+        "source", "byte_offset",
         F.when(text.rlike(_COMBINED_TAIL), F.regexp_extract(text, _COMBINED_TAIL, 2)).alias("user_agent"),
         logline.first_token(F.col("line")).alias("ip"),
-    ).where(F.col("user_agent").isNotNull())
+    ).where(F.col("user_agent").isNotNull()).distinct()
     return tagged.groupBy("user_agent").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients")
     )

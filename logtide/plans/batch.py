@@ -142,8 +142,7 @@ def status_counts_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_agent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and clients per user agent of combined-format lines, to tell crawlers from people."""
-    lines = parse.distinct_lines(_lines(spark, tables_dir))
-    return reports.user_agent_counts(lines)
+    return reports.user_agent_counts(_lines(spark, tables_dir))
 
 
 def top_clients_by_bytes(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -265,7 +264,7 @@ def late_arriving_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line texts that occur on two or more lines, with their number of files."""
-    return quality.duplicate_request_lines(parse.distinct_lines(_lines(spark, tables_dir)))
+    return quality.duplicate_request_lines(_lines(spark, tables_dir))
 
 
 def shard_log_lines(spark: SparkSession, tables_dir: str, n: int = 5, path: str | None = None) -> DataFrame:
