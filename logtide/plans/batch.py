@@ -505,10 +505,11 @@ def bulk_load_log_table(
 
 
 def _log_table_location(spark: SparkSession, table: str) -> str:
+    """The folder of an existing log table, else a fresh folder for a new one."""
     if spark.catalog.tableExists(table):
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-        if rows:
-            return rows[0].data_type
+        current = logtable.table_location(spark, table)
+        if current:
+            return current
     return run_folder(spark, table)
 
 

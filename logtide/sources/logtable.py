@@ -60,12 +60,22 @@ def register_log_table(spark: SparkSession, table: str, location: str) -> DataFr
     _check(table, _SAFE_NAME, "table name")
     if "'" in location:
         raise ValueError("location must not contain quotes")
+    if spark.catalog.tableExists(table):
+        current = table_location(spark, table)
+        if current and current.rstrip("/").removeprefix("file:") != location.rstrip("/").removeprefix("file:"):
+            raise ValueError(f"table {table} already lives at {current}, not at {location}")
     spark.sql(LOG_TABLE_DDL.format(table=table, location=location))
     if path_exists(spark, location):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a catalog table, or None when the catalog does not say."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else None
+
+
 def bulk_load(
     spark: SparkSession, lines: DataFrame, table: str, location: str, load_id: str
 ) -> DataFrame:
