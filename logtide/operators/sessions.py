@@ -23,7 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_SECONDS = 600
+# One minute: even a client sending a third of all requests puts only one
+# minute of its traffic into one window task, and its per-chunk summary has at
+# most one row per minute of the logged period.
+DEFAULT_CHUNK_SECONDS = 60
 
 
 def visit_sessions(
