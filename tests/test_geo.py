@@ -86,3 +86,17 @@ def test_valid_dimension_has_no_problems(spark, sf001):
     from logtide.plans import batch
 
     assert batch.validate_ip_ranges(spark, sf001).count() == 0
+
+
+def test_request_level_lookup_agrees_across_strategies(spark, sf001):
+    from logtide.plans import batch
+    from logtide.sources import tables
+
+    reqs = batch._requests(spark, sf001, "ip", "log_date")
+    ranges = tables.ip_ranges(spark, sf001)
+
+    def per_province(**kwargs):
+        located = geo.province_of_requests(reqs, ranges, **kwargs)
+        return sorted(map(tuple, located.groupBy("log_date", "province").count().collect()), key=repr)
+
+    assert per_province() == per_province(broadcast_rows=0)
