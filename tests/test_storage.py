@@ -117,3 +117,13 @@ def test_dashboard_refresh_touches_only_its_date(spark, scratch_dir, sf0001):
     want = {r.log_date: (r.pv, r.uv) for r in batch.pv_uv_by_day(spark, sf0001).collect()}
     for r in spark.read.parquet(f"{root}/pv_uv_by_day").collect():
         assert (r.pv, r.uv) == want[r.log_date]
+
+
+def test_daily_merge_in_any_order_equals_one_merge(spark, scratch_dir, sf0001):
+    whole = sorted(map(tuple, batch.daily_client_counts_merge(
+        spark, sf0001, table_path=os.path.join(scratch_dir, "whole")).collect()))
+    days = sorted({r[0].isoformat() for r in whole}, reverse=True)
+    path = os.path.join(scratch_dir, "by-day")
+    for day in days + days[:2]:
+        merged = batch.daily_client_counts_merge(spark, sf0001, dates=[day], table_path=path)
+    assert sorted(map(tuple, merged.collect())) == whole
