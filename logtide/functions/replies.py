@@ -38,12 +38,18 @@ LOCATION_REPLY_SCHEMA = (
 )
 
 
+def is_json(body: Column) -> Column:
+    """Whether a text is JSON at all; from_json alone keeps the fields it could
+    read from a document that fails later (an unquoted NaN, for example)."""
+    return F.try_parse_json(body).isNotNull()
+
+
 def isp_reply_columns(http_status: Column, body: Column) -> list[Column]:
     """code, country, area, province, city, county, isp for one operator reply."""
     parsed = F.from_json(body, ISP_REPLY_SCHEMA, STRICT_JSON)
     data = parsed["data"]
     ok = F.coalesce(
-        (http_status == 200) & (parsed["code"] == 0) & data.isNotNull(), F.lit(False)
+        (http_status == 200) & (parsed["code"] == 0) & data.isNotNull() & is_json(body), F.lit(False)
     )
     source = {
         "country": data["country"], "area": data["area"], "province": data["region"],
@@ -64,7 +70,9 @@ def location_reply_columns(http_status: Column, body: Column) -> list[Column]:
     """ok, province, city, lon, lat for one location reply."""
     parsed = F.from_json(body, LOCATION_REPLY_SCHEMA, STRICT_JSON)
     content = parsed["content"]
-    ok = F.coalesce((http_status == 200) & (parsed["status"] == "0"), F.lit(False))
+    ok = F.coalesce(
+        (http_status == 200) & (parsed["status"] == "0") & is_json(body), F.lit(False)
+    )
     return [
         ok.alias("ok"),
         F.when(ok, content["address_detail"]["province"]).otherwise(F.lit(UNKNOWN)).alias("province"),
