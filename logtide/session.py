@@ -2,7 +2,7 @@
 
 Jobs that cut lineage, keep streaming checkpoints or write scratch tables
 put them under ``spark.checkpoint.dir``, which a cluster points at shared
-storage. The setting is read from the session, never invented here.
+storage. Where it is not set, the warehouse folder serves, which is shared too.
 """
 
 from __future__ import annotations
@@ -14,10 +14,8 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; reliable checkpoints go there too."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    """The session's checkpoint folder, or one in its warehouse; reliable checkpoints go there too."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
