@@ -41,6 +41,10 @@ WORDS = regex.compile(
 #: Bytes that a stream reads between two attempts to emit tokens.
 STREAM_STEP = 256
 
+_ID_BITS = 24
+_ID_MASK = (1 << _ID_BITS) - 1
+_NO_RULE = 1 << 62
+
 
 def byte_letters() -> dict[str, int]:
     """The letters by which the vocabulary file writes bytes: themselves if printable, else U+0100 and up."""
@@ -68,29 +72,26 @@ class Merges:
                 raise ValueError(f"merge of {left!r} and {right!r} comes before the merges that make them")
             made.add(left + right)
         self.single = [vocabulary.get(bytes([b]), -1) for b in range(256)]
+        # Two ids make one number, and so do a rule's rank and the id that it makes.
         self.rules = {
-            (vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)
+            vocabulary[a] << _ID_BITS | vocabulary[b]: rank << _ID_BITS | vocabulary[a + b] for rank, (a, b) in enumerate(merges)
         }
         self.lookahead = sufficient_lookahead(merges)
         self.bytes_of = {i: b for b, i in vocabulary.items()}
 
     def apply(self, data: bytes) -> list[int]:
-        """Token ids of one word."""
+        """Token ids of one word: the rule of lowest rank applies first, and leftmost."""
         ids = [self.single[b] for b in data]
-        rules = self.rules
-        while len(ids) > 1:
-            best = min((rules[p] for p in zip(ids, ids[1:]) if p in rules), default=None)
-            if best is None:
-                break
-            merged, i, last = [], 0, len(ids) - 1
-            while i <= last:
-                if i < last and rules.get((ids[i], ids[i + 1])) == best:
-                    merged.append(best[1])
-                    i += 2
-                else:
-                    merged.append(ids[i])
-                    i += 1
-            ids = merged
+        rule = self.rules.get
+        rules = [rule(a << _ID_BITS | b, _NO_RULE) for a, b in zip(ids, ids[1:])]
+        while rules and (best := min(rules)) != _NO_RULE:
+            at = rules.index(best)
+            ids[at : at + 2] = [best & _ID_MASK]
+            del rules[at]
+            if at:
+                rules[at - 1] = rule(ids[at - 1] << _ID_BITS | ids[at], _NO_RULE)
+            if at < len(rules):
+                rules[at] = rule(ids[at] << _ID_BITS | ids[at + 1], _NO_RULE)
         return ids
 
 
