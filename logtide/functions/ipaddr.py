@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dot-separated parts of one to three ASCII digits.
-_DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+_DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 # Bits below the lookup bucket: a bucket is one /16 block of 65,536 addresses.
 BUCKET_SHIFT = 16
@@ -15,7 +15,7 @@ IPV4_MAX = 4294967295
 
 def _octets(ip: Column) -> list[Column]:
     parts = F.split(ip, r"\.")
-    return [F.get(parts, i).cast("bigint") for i in range(4)]
+    return [F.get(parts, i).try_cast("bigint") for i in range(4)]
 
 
 def ipv4_number(ip: Column) -> Column:

@@ -21,9 +21,9 @@ CLF_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 # Logged clock followed by its offset: 30/May/2013:23:59:58 +0800.
 CLF_TIME_ZONE_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-_TIME_TEXT_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_OFFSET_SHAPE = r"^[+-][0-9]{4}$"
-_DIGITS = r"^[0-9]+$"
+_TIME_TEXT_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_OFFSET_SHAPE = r"^[+-][0-9]{4}\z"
+_DIGITS = r"^[0-9]+\z"
 
 PARSED_COLUMNS = [
     "ip", "ident", "auth_user", "time_text", "utc_offset", "method", "resource",
@@ -33,7 +33,7 @@ PARSED_COLUMNS = [
 
 def trimmed(line: Column) -> Column:
     """The line without its trailing spaces, CR and LF."""
-    return F.regexp_replace(line, r"[ \r\n]+$", "")
+    return F.rtrim(line, F.lit(" \r\n"))
 
 
 def tokens(line: Column) -> Column:

@@ -38,10 +38,18 @@ LOCATION_REPLY_SCHEMA = (
 )
 
 
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def is_json(body: Column) -> Column:
-    """Whether a text is JSON at all; from_json alone keeps the fields it could
-    read from a document that fails later (an unquoted NaN, for example)."""
-    return F.try_parse_json(body).isNotNull()
+    """Whether a text is one JSON value and nothing else.
+
+    from_json alone keeps the fields it could read from a document that fails
+    later (an unquoted NaN, for example), and ignores what follows it. As the
+    only element of an array, the value must reach to the end of the text.
+    """
+    alone = F.concat(F.lit("["), body, F.lit("]"))
+    return F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1)
 
 
 def isp_reply_columns(http_status: Column, body: Column) -> list[Column]:
@@ -62,8 +70,8 @@ def isp_reply_columns(http_status: Column, body: Column) -> list[Column]:
 
 def finite_number(text: Column) -> Column:
     """A decimal number read from text; NULL for empty, 'NaN', '-', infinities."""
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def location_reply_columns(http_status: Column, body: Column) -> list[Column]:

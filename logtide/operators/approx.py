@@ -1,6 +1,6 @@
 """Approximate panels built on Spark's mergeable sketches.
 
-``approx_count_distinct`` is HyperLogLog++ and ``percentile_approx`` a
+``hll_sketch_agg`` is a HyperLogLog sketch and ``percentile_approx`` a
 Greenwald-Khanna summary; both are aggregate buffers that every task fills
 for its own rows and that are merged after the shuffle, so only sketches,
 never the distinct values themselves, move between tasks.
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: about 1%, well
-# inside a 5% error bound; small sets are counted exactly by the sparse form.
-DISTINCT_RSD = 0.01
+# The sketch has 2^16 cells: an error of about 0.4%, and next to none below a thousand clients.
+DISTINCT_LOG_CELLS = 16
 # Percentile accuracy: the rank error is at most 1 / accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
 
@@ -22,7 +21,7 @@ def approx_uv_by_day(reqs: DataFrame) -> DataFrame:
     """log_date, pv, uv_estimate: exact requests, sketched distinct clients."""
     return reqs.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("pv"),
-        F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("uv_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", DISTINCT_LOG_CELLS)).cast("double").alias("uv_estimate"),
     )
 
 
@@ -30,7 +29,7 @@ def approx_clients_by_province(located: DataFrame) -> DataFrame:
     """province, pv, clients_estimate over requests that carry their province."""
     return located.groupBy("province").agg(
         F.count(F.lit(1)).alias("pv"),
-        F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("clients_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", DISTINCT_LOG_CELLS)).cast("double").alias("clients_estimate"),
     )
 
 

@@ -33,8 +33,8 @@ from logtide.functions.replies import UNKNOWN
 RANGE_ATTRIBUTES = ["country", "area", "province", "city", "county", "isp", "lon", "lat"]
 GEO_TEXT = ["country", "area", "province", "city", "county", "isp"]
 
-# Exploded range rows up to which the dimension is broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Keys over which rows without an IPv4 address are spread in the lookup join.
+NO_ADDRESS_KEYS = 1024
 
 _LAST_BUCKET = (IPV4_MAX >> BUCKET_SHIFT)
 
@@ -56,19 +56,9 @@ def explode_to_buckets(ranges: DataFrame) -> DataFrame:
     )
 
 
-def validate_ip_ranges(ranges: DataFrame, distinct_pairs: bool = True) -> DataFrame:
-    """range_id, problem, other_range_id for every defect of the dimension.
-
-    Overlaps are found without comparing all pairs: two closed intervals
-    overlap exactly when the start of one lies inside the other, so each
-    range start is looked up like an address, in its own /16 block only.
-    Two ranges with the same start find each other twice; ``distinct_pairs``
-    reports such a pair once (a check for any problem can skip that step).
-    """
-    r = ranges.select("range_id", "ip_start", "ip_end")
-    inverted = r.where(F.col("ip_start") > F.col("ip_end")).select(
-        "range_id", F.lit("inverted").alias("problem")
-    )
+def _single_problems(r: DataFrame) -> DataFrame:
+    """range_id and problem of ranges that are wrong by themselves or share their id."""
+    inverted = r.where(F.col("ip_start") > F.col("ip_end")).select("range_id", F.lit("inverted").alias("problem"))
     outside = r.where(
         (F.col("ip_start") < 0) | (F.col("ip_end") < 0)
         | (F.col("ip_start") > IPV4_MAX) | (F.col("ip_end") > IPV4_MAX)
@@ -77,9 +67,19 @@ def validate_ip_ranges(ranges: DataFrame, distinct_pairs: bool = True) -> DataFr
         r.groupBy("range_id").count().where(F.col("count") > 1)
         .select("range_id", F.lit("duplicate_id").alias("problem"))
     )
-    singles = inverted.unionByName(outside).unionByName(duplicate).withColumn(
-        "other_range_id", F.lit(None).cast("bigint")
-    )
+    return inverted.unionByName(outside).unionByName(duplicate)
+
+
+def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
+    """range_id, problem, other_range_id for every defect of the dimension.
+
+    Overlaps are found without comparing all pairs: two closed intervals
+    overlap exactly when the start of one lies inside the other, so each
+    range start is looked up like an address, in its own /16 block only.
+    Two ranges with the same start find each other twice and are reported once.
+    """
+    r = ranges.select("range_id", "ip_start", "ip_end")
+    singles = _single_problems(r).withColumn("other_range_id", F.lit(None).cast("bigint"))
 
     points = r.where(F.col("ip_start") <= F.col("ip_end")).select(
         F.col("range_id").alias("b_id"),
@@ -104,47 +104,27 @@ def validate_ip_ranges(ranges: DataFrame, distinct_pairs: bool = True) -> DataFr
             F.greatest("a_id", "b_id").alias("other_range_id"),
         )
     )
-    if distinct_pairs:
-        overlaps = overlaps.distinct()
-    return singles.unionByName(overlaps)
-
-
-def require_valid_ranges(ranges: DataFrame) -> None:
-    """Fails when the dimension is not fit for the lookup joins."""
-    _checked_size(ranges, None, True)
+    return singles.unionByName(overlaps.distinct())
 
 
-def _summary(df: DataFrame, kind: str) -> DataFrame:
-    """One row: kind, number of rows of df, and one of them as an example."""
-    example = F.first(F.concat_ws(":", *[F.col(c).cast("string") for c in df.columns]))
-    return df.agg(F.count(F.lit(1)).alias("n"), example.alias("example")).select(
-        F.lit(kind).alias("kind"), "n", "example"
-    )
+def _overlapping(ranges: DataFrame) -> DataFrame:
+    """range_id of every range that begins before an earlier one of its /16 block has ended."""
+    earlier = Window.partitionBy("bucket").orderBy("ip_start", "ip_end", "range_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = explode_to_buckets(ranges).withColumn("reach", F.max("ip_end").over(earlier))
+    return rows.where(F.col("ip_start") <= F.col("reach")).select("range_id", F.lit("overlap").alias("problem"))
 
 
-def _checked_size(ranges: DataFrame, exploded: DataFrame | None, validate: bool) -> int:
-    """Rows of the exploded dimension, validating the ranges in the same job.
+def require_valid_ranges(ranges: DataFrame) -> None:
+    """Fails when the dimension is not fit for the lookup joins.
 
-    Both answers are global aggregates, so the check is one small job however
-    many problems there are (a LIMIT would re-run over more and more
-    partitions while it finds none).
+    The answer is a global aggregate, so the check is one small job however many
+    problems there are, and overlaps are found in one sorted pass.
     """
-    parts = []
-    if exploded is not None:
-        parts.append(_summary(exploded.select("range_id"), "size"))
-    if validate:
-        parts.append(_summary(validate_ip_ranges(ranges, distinct_pairs=False), "problems"))
-    if not parts:
-        return 0
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    rows = {r.kind: r for r in out.collect()}
-    if validate and rows["problems"].n:
-        raise InvalidRangesError(
-            f"ip_ranges has {rows['problems'].n} problem rows, for example {rows['problems'].example}"
-        )
-    return rows["size"].n if exploded is not None else 0
+    r = ranges.select("range_id", "ip_start", "ip_end")
+    problems = _single_problems(r).union(_overlapping(r))
+    found = problems.agg(F.count(F.lit(1)).alias("n"), F.first(F.concat_ws(":", "range_id", "problem")).alias("example")).first()
+    if found.n:
+        raise InvalidRangesError(f"ip_ranges has {found.n} problem rows, for example {found.example}")
 
 
 def attach_ranges(
@@ -152,62 +132,28 @@ def attach_ranges(
     ranges: DataFrame,
     ip_col: str = "ip",
     attributes: Sequence[str] = RANGE_ATTRIBUTES,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     validate: bool = True,
 ) -> DataFrame:
     """``df`` plus ``range_id`` and ``attributes`` of the range holding its address.
 
     Rows whose address is not a valid IPv4 text or lies in no range keep NULL
-    in the added columns. The dimension is checked first unless
-    ``validate`` is false, because an overlap would duplicate rows; the
-    check and the size that picks the join strategy run as one small job.
+    in the added columns. The dimension is checked first unless ``validate`` is
+    false, because an overlap would duplicate rows. The join is on the /16 block;
+    Spark broadcasts the dimension or not, by its size in bytes. ``df`` may be a
+    stream.
     """
-    dim = ranges.select("range_id", "ip_start", "ip_end", *attributes)
-    exploded = explode_to_buckets(dim)
+    if validate:
+        require_valid_ranges(ranges)
+    exploded = explode_to_buckets(ranges.select("range_id", "ip_start", "ip_end", *attributes))
     # Addresses that are not IPv4 get the number -1, which lies in no valid
-    # range (and in block -1, which no range has). A NULL here would let Spark
+    # range, and one of many blocks that no range has. A NULL here would let Spark
     # infer IS NOT NULL filters from the join condition and push the address
     # parsing down to the raw lines, where it would run again for every line.
     keyed = df.withColumn("_ip_num", F.coalesce(ipv4_number(F.col(ip_col)), F.lit(-1).cast("bigint")))
-    if _checked_size(ranges, exploded, validate) <= broadcast_rows:
-        keyed = keyed.withColumn("_bucket", bucket_of(F.col("_ip_num")))
-        cond = (F.col("_bucket") == F.col("bucket")) & F.col("_ip_num").between(
-            F.col("ip_start"), F.col("ip_end")
-        )
-        joined = keyed.join(F.broadcast(exploded), cond, "left")
-        return joined.drop("_ip_num", "_bucket", "bucket", "ip_start", "ip_end")
-    return _attach_ranges_sorted(keyed, dim, attributes)
-
-
-def _attach_ranges_sorted(keyed: DataFrame, dim: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """As-of range match per /16 block for dimensions too large to broadcast."""
-    addresses = keyed.select("_ip_num").distinct()
-    block_start = F.shiftleft(F.col("bucket"), BUCKET_SHIFT)
-    starts = explode_to_buckets(dim).select(
-        "bucket",
-        F.greatest(F.col("ip_start"), block_start).alias("_pos"),
-        F.lit(0).alias("_kind"),
-        F.struct("range_id", "ip_end", *attributes).alias("_range"),
-    )
-    probes = addresses.select(
-        bucket_of(F.col("_ip_num")).alias("bucket"),
-        F.col("_ip_num").alias("_pos"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(starts.schema["_range"].dataType).alias("_range"),
-    )
-    window = (
-        Window.partitionBy("bucket").orderBy("_pos", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    candidate = F.last("_range", ignorenulls=True).over(window)
-    matched = (
-        starts.unionByName(probes)
-        .withColumn("_cand", candidate)
-        .where((F.col("_kind") == 1) & (F.col("_cand.ip_end") >= F.col("_pos")))
-        .select(F.col("_pos").alias("_ip_num"), F.col("_cand.range_id").alias("range_id"),
-                *[F.col(f"_cand.{a}").alias(a) for a in attributes])
-    )
-    return keyed.join(matched, "_ip_num", "left").drop("_ip_num")
+    nowhere = -1 - F.pmod(F.xxhash64(F.col(ip_col)), F.lit(NO_ADDRESS_KEYS))
+    keyed = keyed.withColumn("_bucket", F.when(F.col("_ip_num") >= 0, bucket_of(F.col("_ip_num"))).otherwise(nowhere))
+    inside = (F.col("_bucket") == F.col("bucket")) & F.col("_ip_num").between(F.col("ip_start"), F.col("ip_end"))
+    return keyed.join(exploded, inside, "left").drop("_ip_num", "_bucket", "bucket", "ip_start", "ip_end")
 
 
 def geo_by_ranges(counts: DataFrame, ranges: DataFrame, **kwargs) -> DataFrame:

@@ -69,17 +69,15 @@ def requests(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct line that is not a well-formed request, with the reason."""
-    parsed = with_parsed_fields(lines).select(
-        *LINE_KEY,
-        "line",
-        "n_fields",
-        "well_formed",
-        logline.malformed_reason(F.col("n_fields"), F.col("ts")).alias("reason"),
-    )
-    keys = [*LINE_KEY, "line", "n_fields", "reason"]
-    flagged = parsed.groupBy(*keys).agg(F.max("well_formed").alias("well_formed"))
-    return flagged.where(~F.col("well_formed")).select(*keys)
+    """Every distinct line that is not a well-formed request, with the reason.
+
+    Only these lines cross the shuffle. They are picked by a generator, which a
+    filter would not do in one pass: it would be pushed below the parse and run
+    the parse a second time.
+    """
+    reason = logline.malformed_reason(F.col("n_fields"), F.col("ts")).alias("reason")
+    bad = F.when(~F.col("well_formed"), F.array(F.struct("line", "n_fields", reason)))
+    return with_parsed_fields(lines).select(*LINE_KEY, F.explode(bad).alias("bad")).select(*LINE_KEY, "bad.*").distinct()
 
 
 def client_lines(lines: DataFrame) -> DataFrame:

@@ -290,7 +290,9 @@ def pinned_seconds(local_ts, utc_offset, business_date: str):
 
 
 # Combined Log Format adds a quoted referrer and a quoted user agent at the end.
-_COMBINED_TAIL = r'"([^"]*)" "([^"]*)"$'
+# Inside the quotes, a quote is written with a backslash before it.
+_QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_COMBINED_TAIL = "(?s)" + _QUOTED + " " + _QUOTED + r"\z"
 
 
 def user_agent_counts(lines: DataFrame) -> DataFrame:

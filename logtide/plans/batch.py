@@ -48,15 +48,18 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Lines that are not well-formed requests, with the reason; also appended to a quarantine folder.
+    """Lines that are not well-formed requests, with the reason; also appended to a quarantine folder if given.
 
     The quarantine folder accumulates across runs; the returned rows are
     those of this run.
     """
     bad = parse.malformed_lines(_lines(spark, tables_dir))
-    path = quarantine_path or run_folder(spark, "quarantine")
-    bad.write.mode("append").parquet(path)
-    return bad
+    found = run_folder(spark, "malformed")
+    bad.write.parquet(found)
+    rows = spark.read.parquet(found)
+    if quarantine_path:
+        rows.write.mode("append").parquet(quarantine_path)
+    return rows
 
 
 def total_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def read_counts(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     A line without a separator or with a count that is not a whole number
     raises an error in the task that reads it instead of being skipped.
     """
-    pattern = "^(.*)" + re.escape(sep) + "(-?[0-9]+)$"
+    pattern = "(?s)^(.*)" + re.escape(sep) + r"(-?[0-9]+)\z"
     text = F.col("value")
     fits = text.rlike(pattern)
     count = F.regexp_extract(text, pattern, 2).try_cast("bigint")

@@ -22,20 +22,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The highest committed version below ``root``, or None when there is none."""
+def _versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Version numbers below ``root`` and whether each is committed."""
     hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        match = _VERSION.match(status.getPath().getName())
-        if status.isDirectory() and match:
-            committed = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(committed):
-                n = int(match.group(1))
-                best = n if best is None else max(best, n)
-    return best
+        return {}
+    found = [(_VERSION.match(s.getPath().getName()), s) for s in fs.listStatus(hpath) if s.isDirectory()]
+    return {int(m.group(1)): bool(fs.exists(s.getPath().suffix("/_SUCCESS"))) for m, s in found if m}
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest committed version below ``root``, or None when there is none."""
+    return max((n for n, committed in _versions(spark, root).items() if committed), default=None)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -45,7 +43,7 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def write_next(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """Writes ``df`` as the next version below ``root`` and returns it as stored."""
-    version = latest_version(spark, root)
-    target = f"{root}/version={0 if version is None else version + 1}"
+    # What an interrupted merge left behind keeps its number.
+    target = f"{root}/version={max(_versions(spark, root), default=-1) + 1}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -24,10 +24,12 @@ INSIDE = ["192.0.2.0", "192.0.255.255", "192.1.0.0", "192.1.0.255"]
 OUTSIDE = ["192.0.1.255", "192.1.1.0", "192.0.2.256", "2001:db8::1", "", None, " 192.0.2.5", "192.0.2"]
 
 
-@pytest.mark.parametrize("broadcast_rows", [geo.DEFAULT_BROADCAST_ROWS, 0])
-def test_boundaries_match_once_and_unmatched_rows_stay(spark, broadcast_rows):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_boundaries_match_once_and_unmatched_rows_stay(spark, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     clients = spark.createDataFrame([(ip, 1) for ip in INSIDE + OUTSIDE], "ip string, count bigint")
-    located = geo.geo_by_ranges(clients, _one_range(spark), broadcast_rows=broadcast_rows).collect()
+    located = geo.geo_by_ranges(clients, _one_range(spark)).collect()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(located) == len(INSIDE) + len(OUTSIDE)
     by_ip = {r.ip: r for r in located}
     for ip in INSIDE:
@@ -42,10 +44,12 @@ def test_strategies_agree_on_the_test_tables(spark, sf001):
 
     counts = batch.client_request_counts(spark, sf001)
     ranges = tables.ip_ranges(spark, sf001)
-    wide = geo.geo_by_ranges(counts, ranges)
-    narrow = geo.geo_by_ranges(counts, ranges, broadcast_rows=0)
-    rows = sorted(map(tuple, wide.collect()), key=repr)
-    assert rows == sorted(map(tuple, narrow.collect()), key=repr)
+    located = geo.geo_by_ranges(counts, ranges)
+    rows = sorted(map(tuple, located.collect()), key=repr)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = sorted(map(tuple, geo.geo_by_ranges(counts, ranges).collect()), key=repr)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows == shuffled
     assert len(rows) == counts.count()
 
 
@@ -95,8 +99,12 @@ def test_request_level_lookup_agrees_across_strategies(spark, sf001):
     reqs = batch._requests(spark, sf001, "ip", "log_date")
     ranges = tables.ip_ranges(spark, sf001)
 
-    def per_province(**kwargs):
-        located = geo.province_of_requests(reqs, ranges, **kwargs)
+    def per_province():
+        located = geo.province_of_requests(reqs, ranges)
         return sorted(map(tuple, located.groupBy("log_date", "province").count().collect()), key=repr)
 
-    assert per_province() == per_province(broadcast_rows=0)
+    joined = per_province()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = per_province()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joined == shuffled
