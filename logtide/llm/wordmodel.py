@@ -95,6 +95,11 @@ def contexts(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return all_classes, last, second
 
 
+def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the values that belong to each of ``n`` rows."""
+    return np.stack([np.bincount(rows, column, n) for column in np.ascontiguousarray(values.T)], axis=1).astype(np.float32)
+
+
 class NoiseContrastiveTrainer:
     """Adagrad steps that tell the words of the texts from random ones."""
 
@@ -118,15 +123,10 @@ class NoiseContrastiveTrainer:
             miss = (1 / (1 + np.exp(np.clip(true, -30, 30)))) / len(w)
             taken = (-1 / (1 + np.exp(-np.clip(false, -30, 30)))) / len(w)
             pull = miss[:, None] * p.target[w] + taken @ p.target[drawn]
-            for_target, for_bias = np.zeros_like(p.target), np.zeros_like(p.bias)
-            np.add.at(for_target, w, miss[:, None] * context)
-            np.add.at(for_target, drawn, taken.T @ context)
-            np.add.at(for_bias, w, miss)
-            np.add.at(for_bias, drawn, taken.sum(axis=0))
+            for_target = _summed(w, miss[:, None] * context, CLASSES) + _summed(drawn, taken.T @ context, CLASSES)
+            for_bias = (np.bincount(w, miss, CLASSES) + np.bincount(drawn, taken.sum(axis=0), CLASSES)).astype(np.float32)
             for i, place in enumerate(places):
-                for_place = np.zeros_like(p.before[i])
-                np.add.at(for_place, place, pull)
-                self._ascend(1 + i, p.before[i], for_place)
+                self._ascend(1 + i, p.before[i], _summed(place, pull, CLASSES + 1))
             self._ascend(0, p.target, for_target)
             self._ascend(3, p.bias, for_bias)
 
