@@ -61,7 +61,10 @@ def test_later_copies_of_lines_go(spark):
 
 def test_simhash_is_the_majority_of_bits(spark):
     sizes = spark.createDataFrame([(n,) for n in (1, 5, 126, 127, 128, 300)], "n int")
-    hashed = sizes.select(F.transform(F.sequence(F.lit(1), "n"), lambda i: F.xxhash64(i)).alias("h"))
-    for row in hashed.select("h", lines.simhash(F.col("h")).alias("s")).collect():
+    hashed = sizes.select("n", F.transform(F.sequence(F.lit(1), "n"), lambda i: F.xxhash64(i)).alias("h"))
+    sims = lines.simhashes(hashed.select(F.col("n").alias("size"), F.explode("h").alias("feature")), "size")
+    rows = hashed.join(sims.withColumnRenamed("n", "counted"), F.col("n") == F.col("size")).collect()
+    assert len(rows) == 6
+    for row in rows:
         bits = (sum(h >> i & 1 for h in row.h) for i in range(64))
-        assert row.s % 2**64 == sum((2 * n > len(row.h)) << i for i, n in enumerate(bits))
+        assert row.counted == row.n and row.sim % 2**64 == sum((2 * n > len(row.h)) << i for i, n in enumerate(bits))
