@@ -524,18 +524,23 @@ def request_time_export(
     url: str | None = None,
     overwrite: bool = False,
     business_date: str | None = None,
+    writers: int = 8,
 ) -> DataFrame:
     """Row key and epoch second of every well-formed request, appended to table time.
 
     ``business_date`` pins every request's time of day to one date, for
     dashboards that compare times of day across days; by default the logged
-    date is used.
+    date is used. ``writers`` connections write the rows; they are dealt out
+    after the scan, which keeps its own number of tasks.
     """
     bulk_load_log_table(spark, tables_dir, load_id, table)
     columns = ["row_key", "ts", "local_ts", "utc_offset", "well_formed"]
     log = logtable.scan_log_table(spark, table, columns, load_id)
     times = reports.request_times(log, business_date)
-    jdbc.write_jdbc(times, _results_url(spark, url), "time", mode="overwrite" if overwrite else "append")
+    jdbc.write_jdbc(
+        times.repartition(writers, "row_key"), _results_url(spark, url), "time",
+        mode="overwrite" if overwrite else "append", num_partitions=writers,
+    )
     return times
 
 
