@@ -56,6 +56,7 @@ def test_later_copies_of_lines_go(spark):
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in lines.drop_repeated_lines(docs).collect()}
     assert got[0] == (2, 0, texts[0]) and got[1] == (3, 1, "Title\nAnother line that nobody else has written so far")
     assert got[2] == (0, 0, None) and got[3] == (1, 0, "") and got[5] == (2, 2, "")
+    assert got[4] == (1, 1, "")
     assert lines.drop_repeated_lines(docs.where(F.lit(False))).count() == 0
 
 
@@ -69,12 +70,40 @@ def test_like_lines_meet_behind_an_unlike_first_one(spark, monkeypatch):
     assert got == {1: 1, 4: 1, 6: 1, 8: 1, 2: 2, 3: 2, 7: 2}
 
 
-def test_simhash_is_the_majority_of_bits(spark):
-    sizes = spark.createDataFrame([(n,) for n in (1, 5, 126, 127, 128, 300)], "n int")
-    hashed = sizes.select("n", F.transform(F.sequence(F.lit(1), "n"), lambda i: F.xxhash64(i)).alias("h"))
-    sims = lines.simhashes(hashed.select(F.col("n").alias("size"), F.explode("h").alias("feature")), "size")
-    rows = hashed.join(sims.withColumnRenamed("n", "counted"), F.col("n") == F.col("size")).collect()
-    assert len(rows) == 6
+def test_least_hashes_match_all_features(spark):
+    sizes = spark.createDataFrame([(n,) for n in (1, 5, 126, 300)], "size int")
+    features = sizes.select("size", F.explode(F.transform(F.sequence(F.lit(1), "size"), lambda i: F.xxhash64(i))).alias("feature"))
+    hashed = features.select("size", *(F.xxhash64("feature", F.lit(i)).alias(f"h{i}") for i in range(lines.HASHES))).collect()
+    rows = lines.minhashes(features, "size").collect()
+    assert len(rows) == 4
     for row in rows:
-        bits = (sum(h >> i & 1 for h in row.h) for i in range(64))
-        assert row.counted == row.n and row.sim % 2**64 == sum((2 * n > len(row.h)) << i for i, n in enumerate(bits))
+        assert list(row[1:]) == [min(h[1 + i] for h in hashed if h.size == row.size) for i in range(lines.HASHES)]
+
+
+def _within(x: str, y: str) -> bool:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1] <= int(0.2 * max(len(x), len(y)) + 1e-9)
+
+
+def test_lines_within_the_edit_distance_are_found(spark):
+    pick = random.Random(5)
+
+    def word() -> str:
+        return "".join(pick.choice("abcdefghijklmnop") for _ in range(pick.randrange(2, 9)))
+
+    texts, like = [], []
+    for n in range(240):  # made-up lines, each with a copy that has up to a sixth of its words replaced, one at least
+        words = [word() for _ in range((6, 12, 20, 40)[n % 4])]
+        copy = list(words)
+        for at in pick.sample(range(len(words)), pick.randrange(1, max(2, len(words) // 6 + 1))):
+            copy[at] = word()
+        texts += [" ".join(words), " ".join(copy)]
+        like.append(_within(*texts[-2:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = {r.id for r in lines.repeated_lines(docs.select(F.col("doc_id").alias("id"), F.col("text").alias("said"))).collect()}
+    assert gone <= {2 * n + 1 for n, near in enumerate(like) if near}
+    assert sum(like) > 150 and len(gone) >= 0.97 * sum(like)
