@@ -54,7 +54,7 @@ def test_later_copies_of_lines_go(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in lines.drop_repeated_lines(docs).collect()}
-    assert got[0] == (2, 0, texts[0]) and got[1] == (3, 1, "Title\nAnother line that nobody else has written so far")
+    assert got[0] == (2, 0, texts[0]) and got[1] == (3, 2, "Another line that nobody else has written so far")
     assert got[2] == (0, 0, None) and got[3] == (1, 0, "") and got[5] == (2, 2, "")
     assert got[4] == (1, 1, "")
     assert lines.drop_repeated_lines(docs.where(F.lit(False))).count() == 0
@@ -107,3 +107,12 @@ def test_lines_within_the_edit_distance_are_found(spark):
     gone = {r.id for r in lines.repeated_lines(docs.select(F.col("doc_id").alias("id"), F.col("text").alias("said"))).collect()}
     assert gone <= {2 * n + 1 for n, near in enumerate(like) if near}
     assert sum(like) > 150 and len(gone) >= 0.97 * sum(like)
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    # Made-up lines.
+    han = "春天的早晨我们沿着河边慢慢走到村子里去看望一位多年没有见面的老朋友"
+    texts = ["Read more\n\nChapter 11\n---", "read more!\n\nChapter 12\n---\n***", han, han, han.replace("早晨", "晚上")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "\nChapter 12\n***", 2: han, 3: "", 4: ""}
