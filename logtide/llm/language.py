@@ -3,8 +3,8 @@
 A text becomes a TF-IDF vector over hashed byte trigrams of its lower-cased
 words. Each language has several centroids, found by clustering, because one
 language holds several kinds of text. A text gets the language of the centroid
-with the highest cosine; if even that is low, the text is far from everything
-known and is rejected.
+with the highest cosine; if even that is lower than labelled texts of the language
+and of that length reach, the text is far from everything known and is rejected.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ WIDTH = 4096
 #: Labelled texts of each language that are clustered; document frequencies come from all of them.
 SAMPLE = 300
 CLUSTERS = 4
-#: Cosine below which a text is rejected; a text of one common word still reaches more.
+#: Cosine below which a text is always rejected; a text of one common word still reaches more.
 LEAST_COSINE = 0.03
+#: Share of labelled texts with lower cosines than the limit before it is eased by a factor.
+BEYOND, EASE = 0.01, 0.5
+#: Binary digits of the longest lengths with a limit of their own, and texts that a limit needs.
+LENGTHS, ENOUGH = 14, 20
 
 _LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(32 if b < 97 or 122 < b < 128 else b for b in range(256))
@@ -66,11 +70,33 @@ def cluster(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centers
 
 
+def least_cosines(texts: list[str], idf: np.ndarray) -> np.ndarray:
+    """Lowest cosine to accept for each number of binary digits of a text's length.
+
+    Half of the texts are clustered. The others, cut to the shortest length with as
+    many digits, show how near unseen texts of the language come.
+    """
+    limits = np.full(LENGTHS + 1, LEAST_COSINE)
+    centers = cluster(vectors(texts[::2], idf), CLUSTERS)
+    for digits in range(1, LENGTHS + 1):
+        size = 1 << (digits - 1)
+        cut = [t[:size] for t in texts[1::2] if len(t) >= size and _LETTER.search(t[:size])]
+        limits[digits] = limits[digits - 1]
+        if len(cut) >= ENOUGH:
+            limits[digits] = max(LEAST_COSINE, EASE * np.quantile((vectors(cut, idf) @ centers.T).max(axis=1), BEYOND))
+    return limits
+
+
 @dataclass
 class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: dict[str, np.ndarray]
+
+    def accepts(self, text: str, language: str, cosine: float) -> bool:
+        """Whether the cosine is high enough for a text of this length."""
+        return language in self.limits and cosine >= self.limits[language][min(len(text).bit_length(), LENGTHS)]
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Nearest language and its cosine; ``und`` and 0 for texts without a letter."""
@@ -109,16 +135,19 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     idf = np.log((1 + seen[WIDTH]) / (1 + seen[:WIDTH])).astype(np.float32) + 1
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
-        found = cluster(vectors(rows.sort_values("id").said.tolist(), idf), CLUSTERS)
-        return pd.DataFrame({"lang": rows.lang.iloc[0], "part": range(len(found)), "centroid": [c.astype("<f4").tobytes() for c in found]})
+        texts = rows.sort_values("id").said.tolist()
+        found, limits = cluster(vectors(texts, idf), CLUSTERS), least_cosines(texts, idf).tolist()
+        return pd.DataFrame({
+            "lang": rows.lang.iloc[0], "part": range(len(found)), "centroid": [c.astype("<f4").tobytes() for c in found], "limits": [limits] * len(found),
+        })
 
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = labelled.select("id", "lang").withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= SAMPLE)
     # SAMPLE rows of an id for each language: small whatever the size of the table.
     sample = labelled.join(F.broadcast(chosen.select("id").distinct()), "id")
-    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, part long, centroid binary").orderBy("lang", "part").collect()
+    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, part long, centroid binary, limits array<double>").orderBy("lang", "part").collect()
     table = np.stack([np.frombuffer(r.centroid, "<f4") for r in found]) if found else np.zeros((0, WIDTH), np.float32)
-    return LanguageModel(idf, table, [r.lang for r in found])
+    return LanguageModel(idf, table, [r.lang for r in found], {r.lang: np.array(r.limits) for r in found})
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     def make() -> Callable[[list[str]], list[list]]:
         def compute(texts: list[str]) -> list[list]:
             names, scores = held.value.predict(texts)
-            return [names, scores, [s >= LEAST_COSINE for s in scores]]
+            return [names, scores, [held.value.accepts(*x) for x in zip(texts, names, scores, strict=True)]]
 
         return compute
 

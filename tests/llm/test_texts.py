@@ -51,6 +51,14 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert right > 0.98
 
 
+def test_documents_in_a_language_left_out_are_rejected(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = language.fit_languages(docs.where(~language.is_held_out() & (F.col("lang") != "fr")))
+    found = language.identify(docs.where(language.is_held_out()), model).join(docs, "doc_id")
+    kept = {r[0]: r[1] for r in found.groupBy(F.col("lang") == "fr").agg(F.avg(F.col("accepted").cast("int"))).collect()}
+    assert kept[True] < 0.05 and kept[False] > 0.98
+
+
 def test_texts_without_letters_have_no_language(spark, odd_docs):
     labelled = odd_docs.withColumn("lang", F.lit("en"))
     rows = {r.doc_id: r for r in language.identify(odd_docs, language.fit_languages(labelled)).collect()}
