@@ -1,10 +1,10 @@
 """Main text of web pages by the distribution of text over their lines.
 
 A page is cut into lines at its block-level tags. Adverts, forms and the like are
-left out; menus, headers and footers leave lines without text. Summed over a sliding window of lines, the text
-lengths of a page are near zero around its edges, surge where the article
-begins and dive where it ends. The stretch between with the most text is the
-article.
+left out by their names; menus, headers and footers leave lines without text, and
+outside an article element the text of links does not count. Summed over a sliding
+window of lines, the text lengths surge where a part of the article begins and dive
+to zero where it ends. All parts whose sums rise high enough are the article.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from logtide.sources.tables import read_table
 
 #: Lines whose text lengths are summed.
 WINDOW = 3
+#: Window sum that makes a part of the article, and the share of the page's highest sum that does on pages with less text.
+SURGE, SURGE_SHARE = 200, 0.25
 
 # Elements whose text is no part of an article.
 BOILERPLATE = frozenset((
@@ -64,18 +66,24 @@ def _is_boilerplate(tag: str, attributes: str, inside_article: bool) -> bool:
     return bool(names) and not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def page_lines(page: str) -> list[str]:
-    """Text of each line of the page; a window of empty ones for each menu, header and footer."""
-    lines: list[str] = []
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """Each line of the page and how much text it has; a window of empty ones for each menu, header and footer."""
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
+    links: list[int] = []  # places of link text in parts
+    in_link = False
     open_tags: list[tuple[str, bool]] = []  # with whether the element is boilerplate
     hidden = inside = 0
 
     def end_line() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
+        size = len(text)
+        if links and not inside:
+            size = sum(map(str.isalnum, html.unescape("".join(p for i, p in enumerate(parts) if i not in links))))
         parts.clear()
+        links.clear()
         if text:
-            lines.append(text)
+            lines.append((text, size))
 
     def close(depth: int) -> None:
         nonlocal hidden, inside
@@ -83,12 +91,14 @@ def page_lines(page: str) -> list[str]:
             tag, dropped = open_tags.pop()
             hidden -= dropped
             if dropped and not hidden and not inside and tag in EDGES:
-                lines.extend([""] * WINDOW)
+                lines.extend([("", 0)] * WINDOW)
             inside -= tag in ("article", "main")
 
     at = 0
     for token in _TOKEN.finditer(page):
         if not hidden:
+            if in_link:
+                links.append(len(parts))
             parts.append(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
@@ -98,6 +108,8 @@ def page_lines(page: str) -> list[str]:
             end_line()
         elif tag == "br" and not hidden:
             parts.append(" ")
+        if tag == "a" or token["end"] and tag in BLOCKS:
+            in_link = not token["end"]  # a block also ends the links left open in it
         if token["end"]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
@@ -116,18 +128,19 @@ def page_lines(page: str) -> list[str]:
 
 
 def main_text(page: str) -> str:
-    """The blocks of the stretch of lines with the most text, joined by empty lines."""
+    """The lines of all parts of the article, joined by empty lines."""
     lines = page_lines(page)
-    sizes = [len(line) for line in lines]
-    best, start = (0, 0, 0), None
-    for i in range(len(lines) + 1):
-        ahead = sum(sizes[i : i + WINDOW])
-        if start is None and i < len(lines) and sizes[i]:
-            start = i  # the surge
+    sizes = [size for _, size in lines]
+    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(lines))] + [0]
+    least, start, kept = min(SURGE, SURGE_SHARE * max(sums)), None, []
+    for i, ahead in enumerate(sums):
+        if start is None and ahead and sizes[i]:
+            start = i
         elif start is not None and not ahead:
-            best = max(best, (sum(sizes[start:i]), -start, i))  # the dive
+            if max(sums[start:i]) >= least:
+                kept += [text for text, _ in lines[start:i] if text]
             start = None
-    return "\n\n".join(line for line in lines[-best[1] : best[2]] if line)
+    return "\n\n".join(kept)
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", page: str = "html") -> DataFrame:

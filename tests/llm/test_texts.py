@@ -100,3 +100,15 @@ def test_articles_lose_what_stands_around_them():
     assert article.main_text(PAGE) == "Head & line\n\nOne bold text.\n\nTwo\n\nThree <3"
     assert article.main_text("") == "" and article.main_text("plain") == "plain"
     assert article.main_text("<nav>a</nav><div>Some longer text<br>here</div><nav>b</nav>end") == "Some longer text here"
+
+
+def test_text_on_both_sides_of_a_menu_is_kept():
+    # Made-up pages.
+    one, two = "First part of the text. " * 9, "Second part, which is longer. " * 20
+    for menu in ("<nav><ul><li><a href=x>A</a><li><a href=y>B</a></ul></nav>", "<header>Part two</header>", "<div><a href=x>A</a></div>" * 5):
+        assert article.main_text(f"<div><p>{one}</p>{menu}<p>{two}</p></div>") == f"{one.strip()}\n\n{two.strip()}"
+
+
+def test_menus_without_a_telling_name_are_left_out():
+    menu = "<div>" + "".join(f"<div><a href=/{i}>Topic {i}</a> |</div>" for i in range(6)) + "</div>"
+    assert article.main_text(f"{menu}<div><h1>Head</h1><p>Some text with <a href=x>a link</a>.</p></div>{menu}") == "Head\n\nSome text with a link."
