@@ -50,8 +50,13 @@ def base_counts(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
+def chunk_ends(n_bytes: int) -> list[int]:
+    """Where the chunks of a text end; the last one overlaps the one before it to reach the end of the text."""
+    return [*range(CHUNK_BYTES, n_bytes, CHUNK_BYTES), n_bytes] if n_bytes > CHUNK_BYTES else []
+
+
 def compression_ratios(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Counts of each text, its bytes, its compression ratio and those of its full chunks.
+    """Counts of each text, its bytes, its compression ratio and those of its chunks.
 
     A null text counts as empty. A text of at most one chunk has no chunk ratios.
     """
@@ -65,8 +70,7 @@ def compression_ratios(docs: DataFrame, key: str = "doc_id", text: str = "text")
             rows = []
             for text in texts:
                 data = text.encode("utf-8", "replace")
-                ends = range(CHUNK_BYTES, len(data) + 1, CHUNK_BYTES) if len(data) > CHUNK_BYTES else ()
-                chunks = [len(packer.compress(data[end - CHUNK_BYTES : end])) / CHUNK_BYTES for end in ends]
+                chunks = [len(packer.compress(data[end - CHUNK_BYTES : end])) / CHUNK_BYTES for end in chunk_ends(len(data))]
                 rows.append((*base_counts(text), len(data), len(packer.compress(data)) / max(1, len(data)), chunks))
             return [list(c) for c in zip(*rows, strict=True)]
 

@@ -77,6 +77,11 @@ def test_repeats_are_counted_and_rejected(spark):
     assert [judged[i].base_failed for i in range(5)] == [False, True, True, True, False]
 
 
+def test_the_end_of_a_text_is_a_chunk():
+    sizes = {n: compression.chunk_ends(n) for n in (0, 4096, 4097, 8191, 8192)}
+    assert sizes == {0: [], 4096: [], 4097: [4096, 4097], 8191: [4096, 8191], 8192: [4096, 8192]}
+
+
 def test_base_scores_equal_smoothed_counts(odd_docs, odd_texts):
     model, counts = wordmodel.fit_word_model(odd_docs)
     rows = {r.doc_id: r for r in wordmodel.score_texts(odd_docs, model, counts).collect()}
