@@ -65,7 +65,7 @@ def test_like_lines_meet_behind_an_unlike_first_one(spark, monkeypatch):
     # Made-up lines: 2, 3 and 7 are alike, 1, 4 and 6 are, and 8 resembles 4 but not 1.
     said = {1: "a" * 20, 2: "b" * 20, 3: "b" * 19 + "c", 4: "a" * 17 + "ddd", 5: "e" * 20, 6: "a" * 19, 7: "b" * 18 + "cc", 8: "a" * 14 + "dddddd"}
     texts = spark.createDataFrame(list(said.items()), "node long, line string")
-    members = spark.createDataFrame([(0, n) for n in said] + [(1, 5), (1, 5), (2, 7)], "key long, node long")
+    members = spark.createDataFrame([(k, n, len(said[n])) for k, n in [*((0, n) for n in said), (1, 5), (1, 5), (2, 7)]], "key long, node long, size int")
     got = {r.node: r.root for r in lines.linked_lines(texts, members).collect()}
     assert got == {1: 1, 4: 1, 6: 1, 8: 1, 2: 2, 3: 2, 7: 2}
 
