@@ -29,7 +29,7 @@ from logtide.sources.tables import read_table
 #: Rows of a block at most, on average. Blocks of smaller tables have this many times the root of the table's rows.
 BLOCK, ROOTS = 65_536, 32
 #: Vectors of a leaf, and children of a node, at most.
-LEAF, FAN = 256, 16
+LEAF, FAN = 512, 16
 #: Searches that a task runs at once; bounds its memory.
 SEARCHES = 2_048
 
@@ -46,7 +46,7 @@ class CoverTree:
 
 
 def cover_tree(vectors: np.ndarray) -> CoverTree:
-    """Split nodes around some of their vectors, chosen far from each other, until few or equal ones are left."""
+    """Split nodes around some of their vectors, chosen far from each other, until few are left."""
     length2 = (vectors**2).sum(axis=1)
     spare = np.sqrt(length2.max() - length2)
     points, deal = np.column_stack([vectors, spare]), np.random.default_rng(0)
@@ -58,7 +58,7 @@ def cover_tree(vectors: np.ndarray) -> CoverTree:
         radii.append(distance.max())
         children.append(np.empty(0, int))
         rows.append(members)
-        if len(members) > LEAF and radii[-1] > 0:
+        if len(members) > LEAF:
             waiting.append(len(centers) - 1)
         return len(centers) - 1
 
@@ -68,15 +68,18 @@ def cover_tree(vectors: np.ndarray) -> CoverTree:
         members = rows[node]
         own, nearest, home = points[members], np.full(len(members), np.inf), np.zeros(len(members), int)
         picked: list[int] = []
-        while len(picked) < FAN and nearest.max() > 0:
+        while len(picked) < min(FAN, 2 * len(members) // LEAF + 1) and nearest.max() > 0 < radii[node]:
             far = np.where(np.isinf(nearest), 1.0, nearest)
             picked.append(int(np.searchsorted(far.cumsum(), deal.random() * far.sum(), side="right").clip(0, len(far) - 1)))
             distance = ((own - own[picked[-1]]) ** 2).sum(axis=1)
             home[distance < nearest] = len(picked) - 1
             nearest = np.minimum(nearest, distance)
-        if len(picked) > 1:
-            children[node] = np.array([add(members[home == i], own[p]) for i, p in enumerate(picked) if (home == i).any()])
-            rows[node] = members[:0]
+        if picked:
+            below = [add(members[home == i], own[p]) for i, p in enumerate(picked) if (home == i).any()]
+        else:  # equal vectors
+            below = [add(part, own[0]) for part in np.array_split(members, math.ceil(len(members) / LEAF))]
+        children[node] = np.array(below)
+        rows[node] = members[:0]
     return CoverTree(np.array(centers), np.array(radii), children, rows, length2.max())
 
 

@@ -58,4 +58,4 @@ def test_a_tree_covers_its_vectors_and_splits_large_nodes():
     for center, radius, rows in zip(tree.centers, tree.radii, tree.rows, strict=True):
         if len(rows):
             assert np.sqrt(((lifted[rows] - center) ** 2).sum(axis=1)).max() <= radius + 1e-9
-            assert len(rows) <= negatives.LEAF or len(np.unique(vectors[rows], axis=0)) == 1
+            assert len(rows) <= negatives.LEAF
