@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.ipaddr import ipv4_number
 from logtide.operators import approx, geo, parse, quality, ranking, replies, reports, sessions
-from logtide.session import app_folder, run_folder
+from logtide.session import app_folder, path_version, run_folder
 from logtide.sources import countfile, jdbc, logtable, logtext, snapshots, tables
 
 
@@ -516,10 +516,22 @@ def _log_table_location(spark: SparkSession, table: str) -> str:
     return run_folder(spark, table)
 
 
+def stored_load(spark: SparkSession, tables_dir: str, load_id: str | None = None, table: str = DEFAULT_LOG_TABLE) -> str:
+    """The load of the log table to report on; the raw lines are loaded only if it is not there.
+
+    Without a ``load_id``, the load is named after the state of the raw lines, so jobs
+    over the same lines share one load and new lines get their own.
+    """
+    load_id = load_id or f"lines-{path_version(spark, tables.table_path(tables_dir, 'access_lines'))}"
+    if load_id not in logtable.load_ids(spark, table):
+        bulk_load_log_table(spark, tables_dir, load_id, table)
+    return load_id
+
+
 def request_time_export(
     spark: SparkSession,
     tables_dir: str,
-    load_id: str = "initial",
+    load_id: str | None = None,
     table: str = DEFAULT_LOG_TABLE,
     url: str | None = None,
     overwrite: bool = False,
@@ -530,10 +542,10 @@ def request_time_export(
 
     ``business_date`` pins every request's time of day to one date, for
     dashboards that compare times of day across days; by default the logged
-    date is used. ``writers`` connections write the rows; they are dealt out
+    date is used. The requests come from the log table (see ``stored_load``). ``writers`` connections write the rows; they are dealt out
     after the scan, which keeps its own number of tasks.
     """
-    bulk_load_log_table(spark, tables_dir, load_id, table)
+    load_id = stored_load(spark, tables_dir, load_id, table)
     columns = ["row_key", "ts", "local_ts", "utc_offset", "well_formed"]
     log = logtable.scan_log_table(spark, table, columns, load_id)
     times = reports.request_times(log, business_date)
@@ -555,13 +567,13 @@ def _count_by_sql(spark: SparkSession, table: str, load_id: str, column: str, al
 def method_counts_load(
     spark: SparkSession,
     tables_dir: str,
-    load_id: str = "initial",
+    load_id: str | None = None,
     table: str = DEFAULT_LOG_TABLE,
     url: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Well-formed requests per method from the log table, appended to table http_method."""
-    bulk_load_log_table(spark, tables_dir, load_id, table)
+    load_id = stored_load(spark, tables_dir, load_id, table)
     counts = _count_by_sql(spark, table, load_id, "method", "method_name")
     jdbc.write_jdbc(counts, _results_url(spark, url), "http_method", mode="overwrite" if overwrite else "append")
     return counts
@@ -570,13 +582,13 @@ def method_counts_load(
 def status_counts_load(
     spark: SparkSession,
     tables_dir: str,
-    load_id: str = "initial",
+    load_id: str | None = None,
     table: str = DEFAULT_LOG_TABLE,
     url: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Well-formed requests per status from the log table, appended to table http_status."""
-    bulk_load_log_table(spark, tables_dir, load_id, table)
+    load_id = stored_load(spark, tables_dir, load_id, table)
     counts = _count_by_sql(spark, table, load_id, "status", "status_code")
     jdbc.write_jdbc(counts, _results_url(spark, url), "http_status", mode="overwrite" if overwrite else "append")
     return counts

@@ -694,3 +694,12 @@ SELECT CASE WHEN regexp_extract(source, '([^/]+)-[0-9]+\.[^/]*$', 1) <> ''
        status, count(*) AS requests
 FROM req GROUP BY 1, 2
 """
+
+LOG_TABLE_FILES_AND_STREAM = PARSED_LINES + """
+, m AS (""" + STREAM_INGEST_LOG_MESSAGES + """)
+SELECT CAST(local_ts AS DATE) AS log_date, origin, count(*) AS lines, count(*) FILTER (WHERE well_formed) AS requests,
+       count(DISTINCT ip) FILTER (WHERE well_formed) AS clients
+FROM (SELECT 'file' AS origin, local_ts, well_formed, ip FROM parsed
+      UNION ALL SELECT 'stream', local_ts, well_formed, ip FROM m)
+GROUP BY ALL
+"""

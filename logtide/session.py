@@ -7,6 +7,7 @@ storage. Where it is not set, the warehouse folder serves, which is shared too.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -51,3 +52,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def path_version(spark: SparkSession, path: str) -> str:
+    """A short name for a file or folder as it is now: it changes when the content does."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = f"{fs.makeQualified(hpath)} {fs.getFileStatus(hpath).getModificationTime()} {fs.getContentSummary(hpath).getLength()}"
+    return hashlib.md5(state.encode()).hexdigest()[:16]
