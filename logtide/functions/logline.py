@@ -105,6 +105,20 @@ def parsed_fields(line: Column) -> list[Column]:
     ]
 
 
+VERBATIM_COLUMNS = [
+    "ip", "ident", "auth_user", "time_text", "utc_offset", "method", "resource", "protocol", "status", "bytes",
+]
+
+
+def verbatim_fields(line: Column) -> list[Column]:
+    """The first ten tokens of a line as they stand, with brackets, quotes and '-', and ``n_fields``.
+
+    Tokens that a line lacks are NULL.
+    """
+    toks = tokens(line)
+    return [F.get(toks, i).alias(name) for i, name in enumerate(VERBATIM_COLUMNS)] + [F.size(toks).alias("n_fields")]
+
+
 def malformed_reason(n_fields: Column, ts: Column) -> Column:
     """Why a line is not a well-formed request (call only on malformed lines)."""
     return (

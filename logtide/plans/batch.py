@@ -11,15 +11,16 @@ folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.ipaddr import ipv4_number
 from logtide.operators import approx, geo, parse, quality, ranking, replies, reports, sessions
 from logtide.session import app_folder, path_version, run_folder
-from logtide.sources import countfile, jdbc, logtable, logtext, snapshots, tables
+from logtide.sources import countfile, jdbc, logtable, logtext, snapshots, tables, verbatim
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,6 +517,20 @@ def _log_table_location(spark: SparkSession, table: str) -> str:
     return run_folder(spark, table)
 
 
+def text_log_load(
+    spark: SparkSession, paths: str | list[str], source: Column | None = None, load_id: str = "initial",
+    table: str | None = None, location: str | None = None,
+) -> DataFrame:
+    """Reads plain text log files and stores the ten tokens of every line untouched, with a key.
+
+    ``source`` names a line's file for its key; see ``read_numbered_lines``. Without a
+    ``table``, this run gets one of its own.
+    """
+    table = table or f"verbatim_log_{uuid.uuid4().hex}"
+    lines = logtext.read_numbered_lines(spark, paths, source)
+    return verbatim.load_verbatim(spark, lines, table, location or _log_table_location(spark, table), load_id)
+
+
 def stored_load(spark: SparkSession, tables_dir: str, load_id: str | None = None, table: str = DEFAULT_LOG_TABLE) -> str:
     """The load of the log table to report on; the raw lines are loaded only if it is not there.
 

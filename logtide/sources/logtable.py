@@ -54,6 +54,16 @@ def _check(value: str, pattern: re.Pattern, what: str) -> str:
     return value
 
 
+def checked_table(name: str) -> str:
+    """The table name, if it can stand in SQL text."""
+    return _check(name, _SAFE_NAME, "table name")
+
+
+def checked_load_id(load_id: str) -> str:
+    """The load id, if it can stand in SQL text and in a folder name."""
+    return _check(load_id, _SAFE_LOAD, "load id")
+
+
 def keyed_log_rows(parsed: DataFrame) -> DataFrame:
     """Parsed lines (with source and byte_offset) plus row_key and log_date."""
     key = rowkey.row_key(
@@ -67,7 +77,7 @@ def keyed_log_rows(parsed: DataFrame) -> DataFrame:
 
 def register_log_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Creates the catalog table over ``location`` if absent and finds its partitions."""
-    _check(table, _SAFE_NAME, "table name")
+    checked_table(table)
     if "'" in location:
         raise ValueError("location must not contain quotes")
     if spark.catalog.tableExists(table):
@@ -95,7 +105,7 @@ def store_load(spark: SparkSession, rows: DataFrame, table: str, load_id: str, o
     those. Such a write keeps its files apart until it ends and thus does not get in the
     way of another load of the same table.
     """
-    _check(load_id, _SAFE_LOAD, "load id")
+    checked_load_id(load_id)
     view = f"logtide_load_{uuid.uuid4().hex}"
     rows.createOrReplaceTempView(view)
     mode_key = "spark.sql.sources.partitionOverwriteMode"
@@ -122,7 +132,7 @@ def bulk_load(
     ``load_id``: Spark replaces exactly that load's partitions and leaves
     other loads alone. Returns the rows of the load as stored.
     """
-    _check(load_id, _SAFE_LOAD, "load id")
+    checked_load_id(load_id)
     register_log_table(spark, table, location)
     rows = keyed_log_rows(parse_access_log(lines)).hint("rebalance", "log_date")
     store_load(spark, rows.sortWithinPartitions("log_date", "ip"), table, load_id)

@@ -10,9 +10,11 @@ to preserve.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtide.session import run_folder
+
 
 def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """source, byte_offset, line for every line of the given files or folders.
@@ -49,6 +51,30 @@ def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | list[str], source: Column | None = None) -> DataFrame:
+    """source, line_number, line for every line of text files; LF, CR and CRLF each end one.
+
+    Numbers start at 0 in each source and do not depend on how Spark splits the files, so
+    they name a line for good. A source is a file, or what ``source`` says, such as a
+    partition folder whose file names change; its files then follow each other by path.
+    Splits are counted on a stored copy, since reading the files twice could split them
+    in two ways, and the text itself is never shuffled for its numbers.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    path = F.col("_metadata.file_path")
+    folder = run_folder(spark, "numbered-lines")
+    spark.read.text(paths).select(
+        (path if source is None else source.cast("string")).alias("source"), path.alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"),
+    ).write.parquet(folder)
+    lines, split = spark.read.parquet(folder), ["source", "_file", "_split"]
+    # A split is read in one go, so its rows have consecutive numbers.
+    counted = lines.groupBy(*split).agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("source").orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    begins = counted.select(*split, (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_begin"))
+    return lines.join(begins, split).select("source", (F.col("_begin") + F.col("_row")).alias("line_number"), "line")
+
+
 def shard_log_lines(spark: SparkSession, lines: DataFrame, path: str, n: int = 5) -> DataFrame:
     """Writes the ``line`` column as n text files and returns (shard, line) read back.
 
