@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.operators import networks, parse, reports
+from logtide.operators import crawlers, flow, incidents, networks, parse, reports
 from logtide.session import checkpoint_root
 from logtide.sources import tables
 
@@ -22,3 +22,18 @@ def ipv6_client_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     counts = reports.client_counts(parse.client_lines(tables.access_lines(spark, tables_dir)))
     return networks.geo_by_networks(counts, tables.read_table(spark, tables_dir, "ip6_networks"))
+
+
+def crawler_clients(spark: SparkSession, tables_dir: str, span_minutes: float = 60, limit: int = 60) -> DataFrame:
+    """Clients whose request rate or robots.txt fetches mark them as crawlers, with their share of page views."""
+    return crawlers.crawler_clients(_requests(spark, tables_dir, "ip", "ts", "resource"), span_minutes, limit)
+
+
+def server_error_incidents(spark: SparkSession, tables_dir: str, minutes: int = 10, share: float = 0.1) -> DataFrame:
+    """Periods in which at least a tenth of the requests got a server error."""
+    return incidents.server_error_incidents(_requests(spark, tables_dir, "ip", "ts", "status", "resource"), minutes, share)
+
+
+def visit_page_flow(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Steps from page to page over all visits, and where visits end."""
+    return flow.page_flow(_requests(spark, tables_dir, "ip", "ts", "resource"), gap_minutes)
