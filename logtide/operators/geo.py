@@ -7,15 +7,8 @@ blocks it covers and the join gets the block number as an equality key.
 Ranges do not overlap, so at most one range matches an address and the
 join keeps exactly one row per input row.
 
-Two physical strategies, chosen by a counted size:
-
-* ``broadcast``: the exploded ranges (at most ranges + 65,536 rows, since
-  non-overlapping ranges cover at most the whole space) are shipped to
-  every task and the big side is never shuffled;
-* ``sorted``: when the dimension is too large to broadcast, distinct
-  addresses and range starts are co-partitioned by block and each address
-  takes the last range starting at or before it (an as-of match inside the
-  block), then the matches join back on the address.
+Spark chooses by size whether the exploded ranges are sent to every task; there are
+at most ranges + 65,536 of them, as ranges that do not overlap cover the space once.
 """
 
 from __future__ import annotations
@@ -156,8 +149,8 @@ def attach_ranges(
     return keyed.join(exploded, inside, "left").drop("_ip_num", "_bucket", "bucket", "ip_start", "ip_end")
 
 
-def geo_by_ranges(counts: DataFrame, ranges: DataFrame, **kwargs) -> DataFrame:
-    """ip, range_id, country, area, province, city, county, isp, count per client.
+def geo_by_ranges(counts: DataFrame, ranges: DataFrame, keep: Sequence[str] = (), **kwargs) -> DataFrame:
+    """ip, range_id, country, area, province, city, county, isp, count per client, and columns to ``keep``.
 
     Unmatched clients get 'XX' for the six texts; NULL county or isp of a
     matched range stays NULL.
@@ -165,7 +158,7 @@ def geo_by_ranges(counts: DataFrame, ranges: DataFrame, **kwargs) -> DataFrame:
     located = attach_ranges(counts, ranges, attributes=GEO_TEXT, **kwargs)
     matched = F.col("range_id").isNotNull()
     texts = [F.when(matched, F.col(c)).otherwise(F.lit(UNKNOWN)).alias(c) for c in GEO_TEXT]
-    return located.select("ip", "range_id", *texts, "count")
+    return located.select("ip", "range_id", *texts, "count", *keep)
 
 
 def location_by_ranges(counts: DataFrame, ranges: DataFrame, **kwargs) -> DataFrame:

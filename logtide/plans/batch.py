@@ -11,6 +11,7 @@ folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterable
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.ipaddr import ipv4_number
-from logtide.operators import approx, geo, parse, quality, ranking, replies, reports, sessions
+from logtide.operators import approx, geo, panels, parse, quality, ranking, replies, reports, sessions
 from logtide.session import app_folder, path_version, run_folder
 from logtide.sources import countfile, jdbc, logtable, logtext, snapshots, tables, verbatim
 
@@ -517,6 +518,17 @@ def _log_table_location(spark: SparkSession, table: str) -> str:
     return run_folder(spark, table)
 
 
+def stored_requests(
+    spark: SparkSession, tables_dir: str, *columns: str, dates: Iterable[dt.date | str] | None = None, table: str = DEFAULT_LOG_TABLE,
+) -> DataFrame:
+    """Well-formed requests from the log table; with ``dates``, only their partitions are read."""
+    load_id = stored_load(spark, tables_dir, table=table)
+    rows = logtable.scan_log_table(spark, table, [*columns, "log_date", "well_formed"], load_id).where("well_formed")
+    if dates is not None:
+        rows = rows.where(F.col("log_date").isin([F.lit(d).cast("date") for d in dates]))
+    return rows.select("log_date", *columns)
+
+
 def text_log_load(
     spark: SparkSession, paths: str | list[str], source: Column | None = None, load_id: str = "initial",
     table: str | None = None, location: str | None = None,
@@ -619,14 +631,17 @@ def daily_client_counts_merge(
 
     A run replaces the partitions of the days it computes (dynamic partition
     overwrite) and keeps all other days, so reloading a day never adds its
-    counts twice. ``dates`` limits a run to some days; by default all days.
+    counts twice. ``dates`` limits a run to some days; by default all days. Each of
+    them also gets a row with count 0 and no client, which readers skip, so that a
+    day that has lost its requests loses its rows.
     """
-    reqs = _requests(spark, tables_dir, "log_date", "ip", "bytes")
-    if dates is not None:
-        reqs = reqs.where(F.col("log_date").isin([F.lit(d).cast("date") for d in dates]))
+    dates = None if dates is None else list(dates)
+    reqs = stored_requests(spark, tables_dir, "ip", "bytes", dates=dates)
     counts = reqs.groupBy("log_date", "ip").agg(
         F.count(F.lit(1)).alias("count"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")
     )
+    marks = spark.createDataFrame([(str(d),) for d in dates or []], "log_date string")
+    counts = counts.unionByName(marks.selectExpr("CAST(log_date AS DATE) AS log_date", "CAST(NULL AS STRING) AS ip", "0L AS count", "0L AS bytes"))
     path = table_path or run_folder(spark, "daily-client-counts")
     (
         counts.hint("rebalance", "log_date").write.mode("overwrite")
@@ -634,7 +649,8 @@ def daily_client_counts_merge(
         .partitionBy("log_date")
         .parquet(path)
     )
-    return spark.read.parquet(path).select("log_date", "ip", "count", "bytes")
+    schema = "ip STRING, count BIGINT, bytes BIGINT, log_date DATE"
+    return spark.read.schema(schema).parquet(path).where("count > 0").select("log_date", "ip", "count", "bytes")
 
 
 def read_city_names(
@@ -651,8 +667,9 @@ def read_city_names(
 # ---------------------------------------------------------------- dashboard refresh
 
 DAILY_PANELS = (
-    "pv_uv_by_day", "bytes_by_day", "pv_by_province_by_day", "top_resources_per_day",
-    "peak_minutes_per_day", "pv_by_hour", "status_class_by_hour", "daily_client_counts",
+    "pv_uv_by_day", "bytes_by_day", "pv_by_province_by_day", "isp_by_province_by_day", "top_resources_per_day",
+    "abnormal_resources_by_day", "method_counts_by_day", "peak_minutes_per_day", "pv_by_hour", "status_class_by_hour",
+    "daily_client_counts", "pv_by_replied_operator", "pv_by_map_point",
 )
 
 
@@ -664,54 +681,64 @@ def dashboard_refresh_for_date(
 ) -> DataFrame:
     """Recomputes every per-day dashboard table for one log date and overwrites only that date.
 
-    Each panel is a Parquet table partitioned by log_date; a dynamic
-    partition overwrite replaces the partition of ``log_date`` and keeps all
-    other dates. The requests of the date are checkpointed once and shared by
-    all panels. By default the latest logged date is refreshed. Returns one
-    row per panel: panel, log_date, rows written.
+    Each panel is a Parquet table with a folder for each log_date, of which only
+    that of ``log_date`` is replaced, also if the date has no requests any more. The
+    requests come from that date's partition of the log table and are checkpointed
+    once. Places come from the ranges, and for two panels from stored lookup
+    replies. By default the latest logged date is refreshed. Returns one row per
+    panel: panel, log_date, rows written.
     """
-    reqs_all = _requests(spark, tables_dir, "log_date", "ip", "local_ts", "resource", "status", "bytes")
     if log_date is None:
-        day = reqs_all.agg(F.max("log_date")).collect()[0][0]
+        day = stored_requests(spark, tables_dir).agg(F.max("log_date")).first()[0]
         if day is None:
             raise ValueError("the log has no well-formed request")
     else:
-        day = F.lit(log_date).cast("date")
-    reqs = reqs_all.where(F.col("log_date") == F.lit(day)).checkpoint(eager=True)
-    ranges = _ranges(spark, tables_dir)
+        day = dt.date.fromisoformat(log_date)
+    reqs = stored_requests(spark, tables_dir, "ip", "local_ts", "method", "resource", "status", "bytes", dates=[day]).checkpoint(eager=True)
     per_client = reqs.groupBy("log_date", "ip").agg(
         F.count(F.lit(1)).alias("count"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
-    panels = {
+    counts = per_client.select("ip", "count")
+    located = geo.geo_by_ranges(counts, _ranges(spark, tables_dir)).checkpoint(eager=True)
+    operators = replies.isp_enrichment(counts, replies.latest_isp_reply(decode_isp_replies(spark, tables_dir)))
+    places = replies.location_enrichment(counts, replies.latest_location_reply(decode_location_replies(spark, tables_dir)))
+    tables_of_day = {
         "pv_uv_by_day": reports.pv_uv_by_day(reqs),
         "bytes_by_day": reports.bytes_by_day(reqs),
-        "pv_by_province_by_day": geo.pv_and_clients(
-            geo.province_of_requests(per_client.select("log_date", "ip", "count"), ranges),
-            "log_date", "province",
-        ),
+        "pv_by_province_by_day": geo.pv_and_clients(located, "province"),
+        "isp_by_province_by_day": geo.pv_and_clients(located, "province", "isp"),
         "top_resources_per_day": reports.top_resources_per_day(reqs),
+        "abnormal_resources_by_day": reports.abnormal_resources(reqs),
+        "method_counts_by_day": reports.method_counts(reqs),
         "peak_minutes_per_day": reports.peak_minutes_per_day(reqs),
-        "pv_by_hour": reports.pv_by_hour(reqs).withColumn("log_date", F.to_date("hour_start")),
-        "status_class_by_hour": reports.status_class_by_hour(reqs).withColumn(
-            "log_date", F.to_date("hour_start")
-        ),
+        "pv_by_hour": reports.pv_by_hour(reqs),
+        "status_class_by_hour": reports.status_class_by_hour(reqs),
         "daily_client_counts": per_client,
+        "pv_by_replied_operator": geo.pv_and_clients(operators, "province", "isp"),
+        "pv_by_map_point": geo.pv_and_clients(places.where("lon IS NOT NULL AND lat IS NOT NULL"), "province", "city", "lon", "lat"),
     }
     root = dashboard_root or run_folder(spark, "dashboard")
-    summary = []
+    written = []
     for name in DAILY_PANELS:
-        path = f"{root}/{name}"
-        (
-            panels[name].write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("log_date")
-            .parquet(path)
-        )
-        written = spark.read.parquet(path).where(F.col("log_date") == F.lit(day))
-        summary.append(written.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("panel"), "log_date", "rows"))
-    out = summary[0]
-    for part in summary[1:]:
-        out = out.unionByName(part)
-    return out
+        path = f"{root}/{name}/log_date={day}"
+        tables_of_day[name].drop("log_date").write.mode("overwrite").parquet(path)
+        written.append((name, day, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "panel string, log_date date, rows bigint")
+
+
+def dashboard_all_panels(
+    spark: SparkSession,
+    tables_dir: str,
+    dates: Iterable[dt.date] | None = None,
+    dashboard_root: str | None = None,
+) -> DataFrame:
+    """Refreshes the dashboard panels of the given dates, by default of all, and returns all panels.
+
+    Refreshing dates in any order and number gives the same panels; see ``operators.panels``.
+    """
+    root = dashboard_root or run_folder(spark, "panels")
+    dates = None if dates is None else list(dates)
+    reqs = stored_requests(spark, tables_dir, "ip", "local_ts", "method", "status", "resource", dates=dates)
+    panels.refresh_panels(reqs, _ranges(spark, tables_dir), root, dates)
+    return panels.read_panels(spark, root)

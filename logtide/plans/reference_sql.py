@@ -703,3 +703,18 @@ FROM (SELECT 'file' AS origin, local_ts, well_formed, ip FROM parsed
       UNION ALL SELECT 'stream', local_ts, well_formed, ip FROM m)
 GROUP BY ALL
 """
+
+DASHBOARD_ALL_PANELS = PARSED_LINES + """
+, r AS (SELECT CAST(log_date AS VARCHAR) AS day, strftime(local_ts, '%Y-%m-%d %H:%M:%S') AS second, req.*, province, isp FROM req JOIN geo USING (ip)),
+n AS (
+  SELECT day AS period, 'province' AS panel, province AS item, NULL AS detail, count(*) AS pv FROM r GROUP BY ALL
+  UNION ALL SELECT day, 'isp', province, isp, count(*) FROM r GROUP BY ALL
+  UNION ALL SELECT day, 'hour', second[12:13], NULL, count(*) FROM r GROUP BY ALL
+  UNION ALL SELECT day, 'method', method, NULL, count(*) FROM r GROUP BY ALL
+  UNION ALL SELECT day, 'status', CAST(status AS VARCHAR), NULL, count(*) FROM r GROUP BY ALL
+  UNION ALL SELECT day, 'abnormal', resource, CAST(status AS VARCHAR), count(*) FROM r WHERE status != 200 GROUP BY ALL
+  UNION ALL SELECT day, 'resource', resource, NULL, count(*) FROM r GROUP BY ALL
+  UNION ALL SELECT second[:7], 'peak', second, NULL, count(*) FROM r GROUP BY ALL
+), k AS (SELECT *, row_number() OVER (PARTITION BY period, panel ORDER BY pv DESC, item) AS k FROM n)
+SELECT period, panel, item, detail, pv FROM k WHERE panel NOT IN ('resource', 'peak') OR k <= 20
+"""
