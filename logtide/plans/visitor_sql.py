@@ -27,3 +27,32 @@ VISIT_PAGE_FLOW = PARSED_LINES + """
 steps AS (SELECT from_path, CASE WHEN next_ts - ts <= INTERVAL 30 MINUTE THEN next_path END AS to_path FROM s)
 SELECT from_path, to_path, count(*) AS steps, count(*) / sum(count(*)) OVER (PARTITION BY from_path) AS share FROM steps GROUP BY from_path, to_path
 """
+
+# Lines of ten tokens that are well-formed by themselves, a quoted referrer and a quoted user agent.
+_HEADS = PARSED_LINES.replace("FROM access_lines", "FROM heads")
+_REFERRED_LINES = (
+    "WITH c AS (SELECT DISTINCT source, byte_offset, regexp_replace(line, '[ ' || chr(13) || chr(10) || ']+$', '') AS line FROM access_lines),"
+    + r"""
+x AS (SELECT source, byte_offset, regexp_extract(line, '(?s)^((?:[^ ]* ){9}[^ ]*) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$', ['line', 'referrer', 'agent']) AS x FROM c),
+heads AS (SELECT source, byte_offset, x.line AS line, x.referrer AS referrer FROM x WHERE x.referrer NOT IN ('', '-')),
+""" + _HEADS.lstrip().removeprefix("WITH ")
+)
+
+TOP_REFERRERS = _REFERRED_LINES + """
+, n AS (SELECT log_date, referrer, count(*) AS count FROM req JOIN heads USING (source, byte_offset) GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY log_date ORDER BY count DESC, referrer) AS INTEGER) AS rank FROM n QUALIFY rank <= 10
+"""
+
+BROKEN_LINKS = _REFERRED_LINES + """
+SELECT referrer, resource, count(*) AS hits, count(DISTINCT ip) AS clients, min(ts) AS first_ts, max(ts) AS last_ts
+FROM req JOIN heads USING (source, byte_offset) WHERE status = 404 GROUP BY ALL
+"""
+
+SLOW_GROWTH_RESOURCES = PARSED_LINES + """
+, n AS (SELECT CAST(date_trunc('week', log_date) AS DATE) AS week, resource, count(*) AS n FROM req GROUP BY ALL),
+whole AS (SELECT CAST(date_trunc('week', log_date) AS DATE) AS week FROM req GROUP BY 1 HAVING count(DISTINCT log_date) = 7),
+b AS (SELECT n.week, n.resource, coalesce(p.n, 0) AS p, n.n FROM n LEFT JOIN n p ON p.resource = n.resource AND p.week = n.week - 7
+      WHERE n.week IN (FROM whole) AND n.week - 7 IN (FROM whole))
+SELECT week, resource, p / 7 AS previous_daily, n / 7 AS daily, (n - p) / 7 AS rise,
+       CAST(row_number() OVER (PARTITION BY week ORDER BY n - p DESC, resource) AS INTEGER) AS rank FROM b WHERE n > p QUALIFY rank <= 20
+"""

@@ -5,10 +5,12 @@ Every job takes the Spark session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.operators import crawlers, flow, incidents, networks, parse, reports
-from logtide.session import checkpoint_root
+from logtide.operators import combined, crawlers, flow, growth, incidents, networks, parse, pseudonyms, reports
+from logtide.session import checkpoint_root, run_folder
 from logtide.sources import tables
 
 
@@ -37,3 +39,30 @@ def server_error_incidents(spark: SparkSession, tables_dir: str, minutes: int =
 def visit_page_flow(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
     """Steps from page to page over all visits, and where visits end."""
     return flow.page_flow(_requests(spark, tables_dir, "ip", "ts", "resource"), gap_minutes)
+
+
+def top_referrers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n most frequent referring pages of each logged day."""
+    return combined.top_referrers(tables.access_lines(spark, tables_dir), n)
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that link to missing resources."""
+    return combined.broken_links(tables.access_lines(spark, tables_dir))
+
+
+def slow_growth_resources(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The n resources of each week whose daily requests rose most against the week before."""
+    return growth.slow_growth_resources(_requests(spark, tables_dir, "log_date", "resource"), n)
+
+
+def pseudonymized_log_export(spark: SparkSession, tables_dir: str, secret: str | None = None, path: str | None = None) -> DataFrame:
+    """Writes well-formed requests with pseudonyms for clients and users and without query strings.
+
+    Pass the same ``secret`` to get the same pseudonyms later. Without one, a random
+    secret serves this run only, and its copy cannot be linked to others.
+    """
+    reqs = _requests(spark, tables_dir, "ts", "ip", "auth_user", "method", "resource", "status", "bytes")
+    path = path or run_folder(spark, "shareable-log")
+    pseudonyms.shareable_requests(reqs, secret or secrets.token_hex(32)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import hmac
+import os
 import random
 from collections import Counter
 
@@ -10,13 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from logtide.operators import crawlers, flow, incidents
-from logtide.plans import visitor_sql, visitors
+from logtide.operators import combined, crawlers, flow, incidents, pseudonyms
+from logtide.plans import batch, visitor_sql, visitors
 
 CASES = [
     (visitors.crawler_clients, visitor_sql.CRAWLER_CLIENTS),
     (visitors.server_error_incidents, visitor_sql.SERVER_ERROR_INCIDENTS),
     (visitors.visit_page_flow, visitor_sql.VISIT_PAGE_FLOW),
+    (visitors.top_referrers, visitor_sql.TOP_REFERRERS),
+    (visitors.broken_links, visitor_sql.BROKEN_LINKS),
+    (visitors.slow_growth_resources, visitor_sql.SLOW_GROWTH_RESOURCES),
 ]
 
 
@@ -88,3 +94,36 @@ def test_a_window_at_the_limit_is_bad(spark):
 @pytest.mark.parametrize("job", [crawlers.crawler_clients, flow.page_flow, incidents.server_error_incidents])
 def test_no_requests_give_no_rows(spark, job):
     assert job(_frame(spark, [])).collect() == []
+
+
+def test_lines_with_more_or_less_name_no_referrer(spark):
+    # Lines made up for the test.
+    head = '192.0.2.1 - - [30/May/2013:23:59:58 +0800] "GET /a HTTP/1.1" 404 -'
+    lines = [
+        f'{head} "/p \\" q" "agent" \r\n', f'{head} "" "agent"', f'{head} "-" "agent"', head, f'{head} "/p"', f'{head} "/p" "agent" more',
+        f'{head} "/p" "agent', f'{head}  "/p" "agent"', f'x {head} "/p" "agent"', f'{head} "/p\\" "agent"', head.replace("404", "4x4") + ' "/p" "agent"',
+    ]
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)] * 2, "source string, byte_offset long, line string")
+    assert [(r.referrer, r.resource, r.hits) for r in combined.broken_links(rows).collect()] == [('/p \\" q', "/a", 1)]
+
+
+def test_pseudonyms_are_keyed_hashes(spark):
+    rows = spark.createDataFrame([("192.0.2.1", "ann"), ("192.0.2.1", None), ("ann", "ann"), ("", "ä")], "ip string, auth_user string")
+    for secret in ("made up", "x" * 64, "long " * 30):
+        def hidden(column, text):
+            return text if text is None else hmac.new(secret.encode(), f"{column}\0{text}".encode(), hashlib.sha256).hexdigest()
+
+        named = pseudonyms.pseudonyms(rows, secret, {"client": "ip", "user": "auth_user"})
+        assert [tuple(r) for r in named.collect()] == [(hidden("client", r.ip), hidden("user", r.auth_user)) for r in rows.collect()]
+        plan = named._jdf.queryExecution().toString()
+        assert secret not in plan and bytes(b ^ 0x36 for b in secret.encode()[:4]).hex() not in plan.lower()
+
+
+def test_the_shared_copy_names_nobody(spark, odd_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "copy")
+    rows = visitors.pseudonymized_log_export(spark, odd_dir, "made up", path).collect()
+    assert len(rows) == batch.total_requests(spark, odd_dir).first().requests
+    assert sorted(map(str, visitors.pseudonymized_log_export(spark, odd_dir, "made up").collect())) == sorted(map(str, rows))
+    clients = {r.ip for r in batch.client_request_counts(spark, odd_dir).collect()} - {""}
+    for row in rows:
+        assert "?" not in row.path and row.client not in clients and len(row.client) == 64
