@@ -64,22 +64,14 @@ def test_like_lines_meet_behind_an_unlike_first_one(spark, monkeypatch):
     monkeypatch.setattr(lines, "SLOT_LINES", 2)
     # Made-up lines: 2, 3 and 7 are alike, 1, 4 and 6 are, and 8 resembles 4 but not 1.
     said = {1: "a" * 20, 2: "b" * 20, 3: "b" * 19 + "c", 4: "a" * 17 + "ddd", 5: "e" * 20, 6: "a" * 19, 7: "b" * 18 + "cc", 8: "a" * 14 + "dddddd"}
-    texts = spark.createDataFrame(list(said.items()), "node long, line string")
-    members = spark.createDataFrame([(k, n, len(said[n])) for k, n in [*((0, n) for n in said), (1, 5), (1, 5), (2, 7)]], "key long, node long, size int")
-    got = {r.node: r.root for r in lines.linked_lines(texts, members).collect()}
+    keys = {n: [0] for n in said} | {5: [0, 1], 7: [0, 2]}
+    places = [(n, n, said[n]) for n in said] + [(9, 5, said[5])]  # line 5 occurs twice
+    frame = spark.createDataFrame([(i, 0, n, line, len(line), 0, keys[n]) for i, n, line in places], "id long, pos int, hash long, line string, size int, bits long, sketch array<long>")
+    firsts = spark.createDataFrame([(n, (n, 0), 1 + (n == 5)) for n in said], "hash long, first struct<id: long, pos: int>, n long")
+    got = {r.node: r.root for r in lines.linked_lines(frame, firsts).collect()}
     assert got == {1: 1, 4: 1, 6: 1, 8: 1, 2: 2, 3: 2, 7: 2}
 
 
-def test_least_hashes_match_all_features(spark):
-    sizes = spark.createDataFrame([(n,) for n in (1, 5, 126, 300)], "size int")
-    features = sizes.select("size", F.explode(F.transform(F.sequence(F.lit(1), "size"), lambda i: F.xxhash64(i))).alias("feature"))
-    hashed = features.select("size", *(F.xxhash64("feature", F.lit(i)).alias(f"h{i}") for i in range(lines.HASHES))).collect()
-    rows = lines.minhashes(features, "size").collect()
-    assert len(rows) == 4
-    for row in rows:
-        assert list(row[1:]) == [min(h[1 + i] for h in hashed if h.size == row.size) for i in range(lines.HASHES)]
-
-
 def _within(x: str, y: str) -> bool:
     row = list(range(len(y) + 1))
     for i, a in enumerate(x, 1):
@@ -89,6 +81,26 @@ def _within(x: str, y: str) -> bool:
     return row[-1] <= int(0.2 * max(len(x), len(y)) + 1e-9)
 
 
+@pytest.mark.parametrize("change", ["typos", "words"])
+def test_nine_of_ten_like_lines_are_found(spark, sf001, change):
+    """Lines of documents with 7% of their letters or 15% of their words changed, against the edit distance itself."""
+    deal = random.Random(8)
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").limit(400).collect()]
+    said = [line for line in dict.fromkeys(line for t in texts for line in t.split("\n")) if 40 <= len(line) <= 400][:300]
+    words, pairs = [w for line in said for w in line.split()], []
+    for line in said:
+        if change == "typos":
+            other = "".join(deal.choice(["", "q", c + "x"]) if c.isalpha() and deal.random() < 0.07 else c for c in line)
+        else:
+            other = " ".join(deal.choice(words) if deal.random() < 0.15 else w for w in line.split())
+        pairs.append((line, other))
+    docs = spark.createDataFrame([(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)], "doc_id long, text string")
+    removed = {r.doc_id for r in lines.drop_repeated_lines(docs).where("n_removed > 0").collect()}
+    plain = [tuple(r) for r in spark.createDataFrame(pairs, "a string, b string").select(lines.normalized(F.col("a")), lines.normalized(F.col("b"))).collect()]
+    alike = [i for i, (a, b) in enumerate(plain) if min(len(a), len(b)) >= lines.LEAST_LENGTH and _within(a, b)]
+    assert len(alike) > 200
+    assert sum(2 * i + 1 in removed for i in alike) >= 0.9 * len(alike)
+
 def test_lines_within_the_edit_distance_are_found(spark):
     pick = random.Random(5)
 
