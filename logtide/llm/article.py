@@ -24,6 +24,9 @@ WINDOW = 3
 #: Window sum that makes a part of the article, and the share of the page's highest sum that does on pages with less text.
 SURGE, SURGE_SHARE = 200, 0.25
 
+#: What a sentence ends with.
+SENTENCE_ENDS = (".", "!", "?", "…", '"', "”", "»", "。", "！", "？")
+
 # Elements whose text is no part of an article.
 BOILERPLATE = frozenset((
     "head nav header footer aside form script style noscript template iframe object svg canvas "
@@ -33,10 +36,12 @@ BOILERPLATE = frozenset((
 EDGES = frozenset(("nav", "header", "footer"))
 # Words in class, id or role that mark such elements.
 BOILERPLATE_WORDS = frozenset((
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices "
+    "header ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead footer comment comments disqus reply replies "
     "related recommended share sharing social newsletter subscribe popup modal form login search contentinfo complementary"
 ).split())
+# Elements whose names count; a paragraph called "share-price" is text.
+CONTAINERS = frozenset("div section ul ol dl table span fieldset figure details center".split())
 # Elements that begin and end a line.
 BLOCKS = frozenset((
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -52,18 +57,43 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _SPACE = re.compile(r"\s+")
 
 
-def _is_boilerplate(tag: str, attributes: str, inside_article: bool) -> bool:
+def _is_boilerplate(tag: str, attributes: str, inside_article: bool) -> bool | None:
+    """Whether an element is no part of an article; None if only its names say so."""
     if tag == "header" and inside_article:
         return False  # it holds the headline
     if tag in BOILERPLATE:
         return True
-    if tag in ("html", "body", "article", "main") and not re.search(r"comment|repl", attributes, re.I):
+    if tag not in CONTAINERS and not re.search(r"comment|repl", attributes, re.I):
         return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return bool(names) and not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    names = _CAPITAL.sub(" ", " ".join("".join(m) for m in _NAMES.findall(attributes))).lower()
+    words = BOILERPLATE_WORDS - {"header"} if inside_article else BOILERPLATE_WORDS
+    return None if names and not words.isdisjoint(re.split(r"[^a-z]+", names)) else False
+
+
+def main_elements(page: str) -> set[int]:
+    """Where those elements begin that hold most of the page's text. They are kept whatever their names are."""
+    at = total = 0
+    open_tags: list[tuple[str, int, int]] = []
+    sizes: list[tuple[int, int]] = []
+    for token in _TOKEN.finditer(page):
+        total += len(page[at : token.start()].strip())
+        at, tag = token.end(), (token["tag"] or "").lower()
+        if not tag or tag in VOID or tag in LOOSE:
+            continue
+        if not token["end"]:
+            open_tags.append((tag, token.start(), total))
+        elif any(tag == name for name, _, _ in open_tags):
+            while open_tags:
+                name, start, before = open_tags.pop()
+                sizes.append((start, total - before))
+                if name == tag:
+                    break
+    sizes += [(start, total - before) for _, start, before in open_tags]
+    return {start for start, size in sizes if 2 * size > total}
 
 
 def page_lines(page: str) -> list[tuple[str, int]]:
@@ -74,6 +104,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     in_link = False
     open_tags: list[tuple[str, bool]] = []  # with whether the element is boilerplate
     hidden = inside = 0
+    main: set[int] | None = None  # only looked for if a name speaks against an element
 
     def end_line() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
@@ -118,6 +149,9 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             if tag in BLOCKS and open_tags and open_tags[-1][0] in LOOSE and (open_tags[-1][0] in ("p", tag)):
                 close(len(open_tags) - 1)
             dropped = _is_boilerplate(tag, token["rest"], inside > 0)
+            if dropped is None:
+                main = main_elements(page) if main is None else main
+                dropped = token.start() not in main
             open_tags.append((tag, dropped))
             hidden += dropped
             inside += tag in ("article", "main")
@@ -128,19 +162,26 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 
 
 def main_text(page: str) -> str:
-    """The lines of all parts of the article, joined by empty lines."""
+    """The lines of all parts of the article, joined by empty lines.
+
+    Beside a part that is kept, shorter ones are kept too if they end like a sentence and
+    are no links, such as a last paragraph behind a menu.
+    """
     lines = page_lines(page)
     sizes = [size for _, size in lines]
     sums = [sum(sizes[i : i + WINDOW]) for i in range(len(lines))] + [0]
-    least, start, kept = min(SURGE, SURGE_SHARE * max(sums)), None, []
+    least, start, parts = min(SURGE, SURGE_SHARE * max(sums)), None, []
     for i, ahead in enumerate(sums):
         if start is None and ahead and sizes[i]:
             start = i
         elif start is not None and not ahead:
-            if max(sums[start:i]) >= least:
-                kept += [text for text, _ in lines[start:i] if text]
+            texts = [text for text, _ in lines[start:i] if text]
+            told = 2 * sum(sizes[start:i]) > sum(map(len, texts)) and texts[-1].endswith(SENTENCE_ENDS)
+            parts.append((texts, max(sums[start:i]) >= least, told))
             start = None
-    return "\n\n".join(kept)
+    kept = [is_main for _, is_main, _ in parts]
+    near = [is_main or told and any(kept[max(0, i - 1) : i + 2]) for i, (_, is_main, told) in enumerate(parts)]
+    return "\n\n".join(text for (texts, _, _), keep in zip(parts, near, strict=True) if keep for text in texts)
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", page: str = "html") -> DataFrame:

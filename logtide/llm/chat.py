@@ -14,7 +14,10 @@ PART_TURNS = 256
 def _rendered(turn: Column, speaker: Column) -> Column:
     """Marker and text of one turn as runs of characters with whether they are learned."""
     own = turn["role"].eqNullSafe(speaker)
-    name = F.regexp_replace(F.coalesce(turn["role"], F.lit("unknown")), r"[\s<>|]+", "_")
+    # A name that is changed, or taken by speakers without one, gets digits that tell it from others.
+    plain = F.regexp_replace(turn["role"], r"[\s<>|~]+", "_")
+    told = F.when((plain == turn["role"]) & (plain != "unknown"), plain).otherwise(F.concat(plain, F.lit("~"), F.lower(F.hex(F.crc32(turn["role"].cast("binary"))))))
+    name = F.coalesce(told, F.lit("unknown"))
     head = F.when(own, F.lit("<|im_start|>assistant\n")).otherwise(F.concat(F.lit("<|im_start|>user name="), name, F.lit("\n")))
     # A marker inside of a text would read as the end of the turn.
     said = F.concat(F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|im_"), F.lit("<| im_")), F.lit("<|im_end|>\n"))

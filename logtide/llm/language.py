@@ -35,10 +35,14 @@ BEYOND, EASE = 0.01, 0.5
 #: Binary digits of the longest lengths with a limit of their own, and texts that a limit needs.
 LENGTHS, ENOUGH = 14, 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(32 if b < 97 or 122 < b < 128 else b for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; digits, fractions and Roman numeral signs are none."""
+    return any(map(str.isalpha, text))
+
+
 def trigram_counts(text: str) -> np.ndarray:
     """Counts of hashed byte trigrams; digits, signs and white space all count as a space."""
     data = np.frombuffer(b" " + text.lower().encode("utf-8", "replace").translate(_TO_SPACE) + b" ", np.uint8).astype(np.uint32)
@@ -80,7 +84,7 @@ def least_cosines(texts: list[str], idf: np.ndarray) -> np.ndarray:
     centers = cluster(vectors(texts[::2], idf), CLUSTERS)
     for digits in range(1, LENGTHS + 1):
         size = 1 << (digits - 1)
-        cut = [t[:size] for t in texts[1::2] if len(t) >= size and _LETTER.search(t[:size])]
+        cut = [t[:size] for t in texts[1::2] if len(t) >= size and has_letter(t[:size])]
         limits[digits] = limits[digits - 1]
         if len(cut) >= ENOUGH:
             limits[digits] = max(LEAST_COSINE, EASE * np.quantile((vectors(cut, idf) @ centers.T).max(axis=1), BEYOND))
@@ -100,7 +104,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Nearest language and its cosine; ``und`` and 0 for texts without a letter."""
-        lettered = [bool(_LETTER.search(t)) for t in texts]
+        lettered = [has_letter(t) for t in texts]
         if not self.languages:
             return ["und"] * len(texts), [0.0] * len(texts)
         cosines = vectors(texts, self.idf) @ self.centroids.T
