@@ -121,6 +121,17 @@ def test_lines_within_the_edit_distance_are_found(spark):
     assert sum(like) > 150 and len(gone) >= 0.97 * sum(like)
 
 
+def test_unlike_long_lines_are_told_apart_by_their_words(spark):
+    deal = random.Random(11)
+    vocabulary = ["".join(deal.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(2000)]
+    texts = [" ".join(deal.choices(vocabulary, k=80)) for _ in range(60)]  # made-up lines of the same length
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, said string")
+    marks = lines._sketches(docs).select("id", "size", *lines.BITS)
+    pairs = marks.join(marks.select(*(F.col(c).alias(f"other_{c}") for c in marks.columns)), F.col("id") < F.col("other_id"))
+    assert pairs.count() == 60 * 59 // 2
+    assert pairs.where(lines._could_match(lines.BITS)).count() == 0
+
+
 def test_short_lines_and_scripts_without_spaces(spark):
     # Made-up lines.
     han = "春天的早晨我们沿着河边慢慢走到村子里去看望一位多年没有见面的老朋友"
