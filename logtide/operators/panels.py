@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logtide.functions import logline
 from logtide.operators.geo import geo_by_ranges
 from logtide.operators.ranking import top_n_per_group
-from logtide.session import path_exists
+from logtide.session import path_exists, run_folder
 
 PANEL_SCHEMA = "item STRING, detail STRING, pv BIGINT, panel STRING, period STRING"
 #: Busy seconds are kept for each date, since the busiest of a month are among them.
@@ -41,7 +41,11 @@ def daily_panels(reqs: DataFrame, ranges: DataFrame) -> DataFrame:
         F.when(F.col("status") != 200, _entry("abnormal", F.col("resource"), status)),
     )
     told = reqs.select(F.col("log_date").cast("string").alias("period"), F.explode(entries).alias("e")).where("e IS NOT NULL")
-    counted = told.groupBy("period", "e.panel", "e.item", "e.detail").agg(F.count(F.lit(1)).alias("pv")).checkpoint()
+    counted = told.groupBy("period", "e.panel", "e.item", "e.detail").agg(F.count(F.lit(1)).alias("pv"))
+    # Parquet holds the repeated texts once, and the counts are merged once; a checkpoint does neither.
+    folder = run_folder(reqs.sparkSession, "panel-counts")
+    counted.write.parquet(folder)
+    counted = reqs.sparkSession.read.parquet(folder)
 
     clients = counted.where("panel = 'client'").select("period", F.col("item").alias("ip"), F.col("pv").alias("count"))
     located = geo_by_ranges(clients, ranges, keep=["period"]).select(
