@@ -139,3 +139,18 @@ def test_short_lines_and_scripts_without_spaces(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
     assert got == {0: texts[0], 1: "\nChapter 12\n***", 2: han, 3: "", 4: ""}
+
+
+def test_changed_blocks_bound_the_edit_distance(spark):
+    pick = random.Random(2)
+    words = ["a", "of", "sea", "house", "lighthouses", "日本語", "counterrevolutionary", "été"]
+    rows = []
+    for _ in range(60):  # made-up lines and copies with words replaced, left out or put in
+        line = pick.choices(words, k=40)
+        copy = [w for old in line for w in pick.choice([[old]] * 8 + [[], [pick.choice(words)], [old, pick.choice(words)]])]
+        rows.append((" ".join(line), " ".join(copy)))
+    pairs = spark.createDataFrame(rows, "x string, y string")
+    blocks = F.levenshtein(lines._blocks(F.col("x")), lines._blocks(F.col("y")))
+    got = pairs.select(blocks.alias("blocks"), F.levenshtein("x", "y").alias("chars"), F.length(lines._blocks(F.col("x"))).alias("n"), F.length("x").alias("size")).collect()
+    assert all(r.chars <= lines.BLOCK * r.blocks and r.n < r.size / 2 for r in got)
+    assert any(r.blocks for r in got)
