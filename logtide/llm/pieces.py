@@ -25,15 +25,20 @@ class PieceEncoder:
 
     ``specials`` are the texts of added tokens, which may hold spaces and
     are matched before anything else; a text that holds one goes to
-    ``encode`` as a whole.
+    ``encode`` as a whole. ``encode_words``, if given, is a faster way to the ids
+    of words that each follow a space.
 
     Known pieces live in a recent and an older table. When the recent one is
     full it becomes the older one, and pieces found there move back, so
     common words stay known while rare ones are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], specials: tuple[str, ...] = ()):
+    def __init__(
+        self, encode: Callable[[list[str]], list[bytes]], specials: tuple[str, ...] = (),
+        encode_words: Callable[[list[str]], list[bytes]] | None = None,
+    ):
         self._encode = encode
+        self._encode_words = encode_words or (lambda words: encode([" " + w for w in words]))
         self._specials = specials
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -45,26 +50,24 @@ class PieceEncoder:
                 self._recent[word] = ids
             elif word and len(word) <= LONGEST_KNOWN and not (word[0].isspace() or word[-1].isspace()):
                 new.append(word)
-        self._recent.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        self._recent.update(zip(new, self._encode_words(new), strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         if len(self._recent) > KNOWN_PIECES:
             self._older, self._recent = self._recent, {}
         split = [t.split(" ") for t in texts]
-        found = [list(map(self._recent.get, words)) for words in split]
-        self._learn({w for words, ids in zip(split, found, strict=True) for w, x in zip(words[1:], ids[1:], strict=True) if x is None})
+        rest = [words[1:] for words in split]
+        self._learn(set().union(*rest).difference(self._recent))
         firsts = self._encode([words[0] for words in split])
-        return [self._join(*each) for each in zip(texts, split, found, firsts, strict=True)]
+        return [self._join(text, words[0], *each) for text, words, *each in zip(texts, split, firsts, rest, strict=True)]
 
-    def _join(self, text: str, words: list[str], found: list[bytes | None], first: bytes) -> bytes:
+    def _join(self, text: str, first_word: str, first: bytes, rest: list[str]) -> bytes:
         if any(s in text for s in self._specials):
             return self._encode([text])[0]
         try:
-            if len(words) > 1 and not words[0] or words[0][-1:].isspace():
-                raise KeyError(words[0])
-            found[0] = first
-            recent = self._recent
-            return b"".join([recent[w] if x is None else x for w, x in zip(words, found, strict=True)])
+            if rest and not first_word or first_word[-1:].isspace():
+                raise KeyError(first_word)
+            return first + b"".join(map(self._recent.__getitem__, rest))
         except KeyError:  # white space beside a space, or a very long word
             return b"".join(self._encode(_BEFORE_SINGLE_SPACE.split(text)))

@@ -22,6 +22,7 @@ from __future__ import annotations
 import array
 import functools
 import io
+import itertools
 import os
 import uuid
 from collections.abc import Iterator
@@ -37,6 +38,8 @@ from logtide.llm.texts import TEXTS_AT_ONCE
 from logtide.session import run_folder
 from logtide.sources.tables import read_table
 
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 1000
 #: A task starts another shard beyond this many ids; bounds what it holds in memory.
 SHARD_IDS = 32_000_000
 MANIFEST = "path string, first_key long, last_key long, n_docs long, n_ids long, width int"
@@ -139,8 +142,24 @@ def _encoder(tokenizer_file: str) -> tuple[PieceEncoder, str]:
     def encode(pieces: list[str]) -> list[bytes]:
         return [array.array(code, e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Words joined by spaces are encoded at once; each begins at a token that starts with a space."""
+        out = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            packed = encode([" " + " ".join(some)])[0]
+            starts = np.flatnonzero(spaced[np.frombuffer(packed, code)]) * array.array(code).itemsize
+            if len(starts) == len(some):
+                out += [packed[a:b] for a, b in itertools.pairwise([*starts.tolist(), len(packed)])]
+            else:  # an added token took a space
+                out += encode([" " + w for w in some])
+        return out
+
     specials = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
-    return PieceEncoder(encode, specials), code
+    return PieceEncoder(encode, specials, encode_words), code
 
 
 def write_token_shards(

@@ -81,3 +81,9 @@ def test_empty_tables(odd_docs, tokenizer_file, scratch_dir):
     assert tokenfile.read_tokens(none, folder).count() == 0
     assert bpe.round_trip(none, tokenizer_file).count() == 0
     assert array.array("H").itemsize == 2
+
+
+def test_words_encoded_at_once_have_the_ids_of_single_words(tokenizer_file):
+    words = ["the", "a\tb", "lighthouses", "日本語", "x<|endoftext|>y", "½", "it's", "the"]  # made up, one with an added token
+    encoder, code = tokenfile._encoder(tokenizer_file)
+    assert encoder._encode_words(words) == [array.array(code, _ids(tokenizer_file, " " + w)).tobytes() for w in words]
