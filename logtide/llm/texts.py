@@ -22,8 +22,11 @@ def map_texts(
 
     ``make`` runs once per task and returns a function from a list of texts
     to one list of values per field. A null text arrives as the empty text.
-    Other columns of ``df`` are not read, so their names cannot clash.
+    Other columns of ``df`` are not read, so their names cannot clash. If the key
+    is a struct that holds the text, ``text`` can be ``key.field``; the text is then
+    handed over once, not twice.
     """
+    inside = text.removeprefix(f"{key}.") if text.startswith(f"{key}.") else None
     schema = StructType([df.schema[key], *fields])
     arrow = to_arrow_schema(schema)
 
@@ -32,11 +35,12 @@ def map_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                columns = compute([t or "" for t in part.column(1).to_pylist()])
+                said = part.column(1) if inside is None else part.column(0).field(inside)
+                columns = compute([t or "" for t in said.to_pylist()])
                 arrays = [pa.array(c, type=f.type) for c, f in zip(columns, list(arrow)[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0).cast(arrow.field(0).type), *arrays], schema=arrow)
 
-    return df.select(key, text).mapInArrow(run, schema)
+    return df.select(key, *([text] if inside is None else [])).mapInArrow(run, schema)
 
 
 def id_remainder(key: str, n: int) -> Column:

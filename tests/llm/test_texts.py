@@ -9,8 +9,9 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
-from logtide.llm import article, chat, compression, contamination, language, wordmodel
+from logtide.llm import article, chat, compression, contamination, language, texts, wordmodel
 
 
 def test_every_participant_becomes_the_assistant_once(spark):
@@ -117,3 +118,10 @@ def test_text_on_both_sides_of_a_menu_is_kept():
 def test_menus_without_a_telling_name_are_left_out():
     menu = "<div>" + "".join(f"<div><a href=/{i}>Topic {i}</a> |</div>" for i in range(6)) + "</div>"
     assert article.main_text(f"{menu}<div><h1>Head</h1><p>Some text with <a href=x>a link</a>.</p></div>{menu}") == "Head\n\nSome text with a link."
+
+
+def test_a_text_inside_the_key_is_read_from_there(spark):
+    rows = spark.createDataFrame([(i, "x" * i if i % 3 else None) for i in range(1200)], "doc_id long, text string").coalesce(1)
+    rows = rows.select(F.struct("doc_id", "text").alias("row"))
+    sized = texts.map_texts(rows, "row", "row.text", [StructField("n", LongType())], lambda: lambda said: [[len(t) for t in said]])
+    assert {r.row.doc_id: r.n for r in sized.collect()} == {i: i if i % 3 else 0 for i in range(1200)}
