@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-#: Pieces in each of the two tables of one Python worker; bounds its memory.
+#: Pieces in each of the two tables of one Python worker, if not told otherwise; bounds its memory.
 KNOWN_PIECES = 300_000
 #: Longer pieces are encoded each time they occur.
 LONGEST_KNOWN = 60
@@ -35,26 +35,24 @@ class PieceEncoder:
 
     def __init__(
         self, encode: Callable[[list[str]], list[bytes]], specials: tuple[str, ...] = (),
-        encode_words: Callable[[list[str]], list[bytes]] | None = None,
+        encode_words: Callable[[list[str]], list[bytes]] | None = None, known_pieces: int = KNOWN_PIECES,
     ):
         self._encode = encode
         self._encode_words = encode_words or (lambda words: encode([" " + w for w in words]))
         self._specials = specials
+        self._known_pieces = known_pieces
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        new = []
-        for word in words:
-            if (ids := self._older.get(word)) is not None:
-                self._recent[word] = ids
-            elif word and len(word) <= LONGEST_KNOWN and not (word[0].isspace() or word[-1].isspace()):
-                new.append(word)
+        unknown = words.difference(self._older)
+        self._recent.update({word: self._older[word] for word in words.difference(unknown)})
+        new = [word for word in unknown if 0 < len(word) <= LONGEST_KNOWN and word == word.strip()]
         self._recent.update(zip(new, self._encode_words(new), strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        if len(self._recent) > KNOWN_PIECES:
+        if len(self._recent) > self._known_pieces:
             self._older, self._recent = self._recent, {}
         split = [t.split(" ") for t in texts]
         rest = [words[1:] for words in split]

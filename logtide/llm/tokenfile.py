@@ -38,6 +38,8 @@ from logtide.llm.texts import TEXTS_AT_ONCE
 from logtide.session import run_folder
 from logtide.sources.tables import read_table
 
+#: Words in each of the two tables of known ones; looking a rare word up is much cheaper than encoding it again.
+KNOWN_WORDS = 1_000_000
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 1000
 #: A task starts another shard beyond this many ids; bounds what it holds in memory.
@@ -159,7 +161,7 @@ def _encoder(tokenizer_file: str) -> tuple[PieceEncoder, str]:
         return out
 
     specials = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
-    return PieceEncoder(encode, specials, encode_words), code
+    return PieceEncoder(encode, specials, encode_words, KNOWN_WORDS), code
 
 
 def write_token_shards(

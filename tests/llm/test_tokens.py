@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from logtide.llm import bpe, tokenfile
+from logtide.llm.pieces import PieceEncoder
 
 
 def _ids(tokenizer_file, text):
@@ -87,3 +88,18 @@ def test_words_encoded_at_once_have_the_ids_of_single_words(tokenizer_file):
     words = ["the", "a\tb", "lighthouses", "日本語", "x<|endoftext|>y", "½", "it's", "the"]  # made up, one with an added token
     encoder, code = tokenfile._encoder(tokenizer_file)
     assert encoder._encode_words(words) == [array.array(code, _ids(tokenizer_file, " " + w)).tobytes() for w in words]
+
+
+def test_words_stay_known_until_both_tables_are_full():
+    encoded = []
+
+    def encode_words(words):
+        encoded.extend(words)
+        return [w.encode() for w in words]
+
+    encoder = PieceEncoder(lambda pieces: [p.encode() for p in pieces], encode_words=encode_words, known_pieces=2)
+    for text in ("x a b c", "x d", "x a", "x e f", "x a"):  # a is found in the older table, then in the recent one
+        encoder([text])
+    assert sorted(encoded) == ["a", "b", "c", "d", "e", "f"]
+    encoder(["x b"])
+    assert encoded[-1] == "b" and len(encoded) == 7
