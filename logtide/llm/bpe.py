@@ -151,14 +151,15 @@ class Codec:
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of = self.merges.bytes_of | {i: t.encode() for t, i in self.added.items()}
         self.code = "H" if max(self.bytes_of) < 2**16 else "I"
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, bytes] = {}
         self._split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self._encode = PieceEncoder(lambda pieces: [self._piece(p) for p in pieces], tuple(self.added))
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
+        """Packed ids: a list would hold an object for each."""
         if (ids := self._words.get(word)) is None:
             stream = BpeStream(self.merges)
-            ids = stream.push(word.encode("utf-8", "replace")) + stream.finish()
+            ids = array.array(self.code, stream.push(word.encode("utf-8", "replace")) + stream.finish()).tobytes()
             if len(word) <= 40:
                 if len(self._words) >= 200_000:
                     self._words = {}
@@ -172,7 +173,7 @@ class Codec:
                 out.append(self.added[part])
             else:
                 for match in WORDS.finditer(part):
-                    out.extend(self._word(match[0]))
+                    out.frombytes(self._word(match[0]))
         return out.tobytes()
 
     def encode(self, texts: list[str]) -> list[array.array]:

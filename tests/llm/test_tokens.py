@@ -103,3 +103,10 @@ def test_words_stay_known_until_both_tables_are_full():
     assert sorted(encoded) == ["a", "b", "c", "d", "e", "f"]
     encoder(["x b"])
     assert encoded[-1] == "b" and len(encoded) == 7
+
+
+def test_known_words_of_a_codec_are_packed(tokenizer_file):
+    coder = bpe.Codec(tokenizer_file)
+    ids = coder.encode(["the lighthouses, the"])[0]
+    assert ids.tolist() == _ids(tokenizer_file, "the lighthouses, the")
+    assert all(isinstance(x, bytes) for x in coder._words.values())
