@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,14 @@ def test_changed_blocks_bound_the_edit_distance(spark):
     got = pairs.select(blocks.alias("blocks"), F.levenshtein("x", "y").alias("chars"), F.length(lines._blocks(F.col("x"))).alias("n"), F.length("x").alias("size")).collect()
     assert all(r.chars <= lines.BLOCK * r.blocks and r.n < r.size / 2 for r in got)
     assert any(r.blocks for r in got)
+
+
+def test_lines_compared_together_match_the_edit_distance():
+    pick = random.Random(4)
+    pairs = []
+    for n in range(120):  # made-up lines of one to several hundred characters, half of them with a changed copy
+        line = "".join(pick.choices("abcd 日", k=pick.choice((1, 20, 63, 64, 65, 130, 300))))
+        other = "".join(pick.choice(["", "x", c + "y"]) if pick.random() < 0.15 else c for c in line) if n % 2 else "".join(pick.choices("abcd", k=len(line)))
+        pairs.append((line, other or "z"))
+    assert lines._near(pairs).tolist() == [_within(*pair) for pair in pairs]
+    assert lines._distances([tuple(np.array([ord(c) for c in text], np.uint32) for text in ("kitten", "sitting"))]).tolist() == [3]
